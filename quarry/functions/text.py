@@ -96,11 +96,11 @@ def split_location(c, greedy: bool = False) -> Column:
 def client_name(c) -> Column:
     """Posting application from an HTML anchor such as ``<a href="u">App</a>``.
 
-    Drops one trailing ``>``, removes every ``</a>``, splits on ``>`` and takes
+    Removes every ``</a>``, then one trailing ``>``, splits on ``>`` and takes
     the second piece when there is one, else the whole value.
     """
     c = _col(c)
-    trimmed = F.regexp_replace(F.regexp_replace(c, ">$", ""), "</a>", "")
+    trimmed = F.regexp_replace(F.regexp_replace(c, "</a>", ""), ">$", "")
     parts = F.split(trimmed, ">")
     return F.when(c.isNull(), None).otherwise(
         F.coalesce(F.get(parts, 1), F.get(parts, 0))

@@ -101,9 +101,14 @@ def read_keyed_counts(spark: SparkSession, path: str, keys: list[str]) -> DataFr
     return raw.select(*[ks[i].alias(k) for i, k in enumerate(keys)], parts[1].cast("bigint").alias("n"))
 
 
+def utc_date(ts_col: str):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def append_archive(df: DataFrame, path: str, ts_col: str = "collected_at", date_col: str = "collect_date") -> None:
     """Append rows to a Parquet archive partitioned by the UTC date of ``ts_col``."""
-    df.withColumn(date_col, F.to_date(F.col(ts_col))).write.mode("append").partitionBy(date_col).parquet(path)
+    df.withColumn(date_col, utc_date(ts_col)).write.mode("append").partitionBy(date_col).parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
