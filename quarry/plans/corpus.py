@@ -161,3 +161,28 @@ def approx_vocabulary_per_file(spark: SparkSession, data_dir: str, max_relative_
         distinct_estimate("token", max_relative_error).alias("tokens_est"),
         distinct_estimate("lemma", max_relative_error).alias("lemmas_est"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(string_split_regex(text, '[ \\t\\n\\r\\f]+')) AS word FROM posts WHERE text IS NOT NULL)
+WHERE word <> '' GROUP BY word
+"""
+
+READ_LEMMA_DICTIONARY_SQL = """
+SELECT form, lemmas FROM (
+  SELECT string_split(value, ',')[1] AS form,
+         list_filter(string_split(value, ',')[2:], lambda x: x <> '') AS lemmas, line_no
+  FROM lemma_entries WHERE value IS NOT NULL)
+WHERE form <> '' QUALIFY row_number() OVER (PARTITION BY form ORDER BY line_no DESC) = 1
+"""
+
+SPLIT_LOCATION_TAGS_SQL = """
+SELECT file, line_no,
+       CASE WHEN regexp_matches(value, '(?s)^[^<]*<[^>]*>') THEN regexp_extract(value, '(?s)^[^<]*<([^>]*)>(.*)$', 1) END AS loc,
+       CASE WHEN regexp_matches(value, '(?s)^[^<]*<[^>]*>') THEN regexp_extract(value, '(?s)^[^<]*<([^>]*)>(.*)$', 2) END AS body
+FROM corpus_lines WHERE value IS NOT NULL AND value <> ''
+"""

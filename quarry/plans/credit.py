@@ -244,3 +244,71 @@ def trimmed_elbow(
         F.col("k").cast("int"), "mean_tot_withinss", F.col("trials").cast("long")
     )
 
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+
+SCALE_CREDIT_FEATURES_SQL = """
+SELECT applicant_id,
+       (age - min(age) OVER ()) * 1.0 / nullif(max(age) OVER () - min(age) OVER (), 0) AS s_age,
+       (job - min(job) OVER ()) * 1.0 / nullif(max(job) OVER () - min(job) OVER (), 0) AS s_job,
+       (credit_amount - min(credit_amount) OVER ()) * 1.0
+         / nullif(max(credit_amount) OVER () - min(credit_amount) OVER (), 0) AS s_credit_amount,
+       (duration - min(duration) OVER ()) * 1.0 / nullif(max(duration) OVER () - min(duration) OVER (), 0) AS s_duration,
+       risk
+FROM loan_applicants
+"""
+
+ORDERED_SPLIT_SQL = """
+SELECT applicant_id, row_number() OVER (ORDER BY applicant_id) AS pos,
+       CASE WHEN row_number() OVER (ORDER BY applicant_id) <= (count(*) OVER ()) * 70 // 100 THEN 'train' ELSE 'test' END AS part
+FROM loan_applicants
+"""
+
+SUMMARIZE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q1, "
+    f"quantile_cont({c}, 0.5) AS median, avg({c}) AS mean, quantile_cont({c}, 0.75) AS q3, "
+    f"CAST(max({c}) AS DOUBLE) AS max, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM loan_applicants"
+    for c in FEATURES
+)
+
+TOP_N_PER_COLUMN_SQL = """
+WITH r AS (
+  SELECT applicant_id, 'credit_amount' AS first_column, 0 AS o FROM loan_applicants WHERE credit_amount IS NOT NULL
+    QUALIFY row_number() OVER (ORDER BY credit_amount DESC, applicant_id) <= 5
+  UNION ALL
+  SELECT applicant_id, 'duration', 1 FROM loan_applicants WHERE duration IS NOT NULL
+    QUALIFY row_number() OVER (ORDER BY duration DESC, applicant_id) <= 5
+  UNION ALL
+  SELECT applicant_id, 'age', 2 FROM loan_applicants WHERE age IS NOT NULL
+    QUALIFY row_number() OVER (ORDER BY age DESC, applicant_id) <= 5)
+SELECT applicant_id, arg_min(first_column, o) AS first_column FROM r GROUP BY applicant_id
+"""
+
+KNN_CLASSIFY_SQL = f"""
+WITH s AS ({SCALE_CREDIT_FEATURES_SQL}),
+c AS (SELECT * FROM s WHERE s_age IS NOT NULL AND s_job IS NOT NULL AND s_credit_amount IS NOT NULL AND s_duration IS NOT NULL),
+sp AS (SELECT *, row_number() OVER (ORDER BY applicant_id) AS pos, count(*) OVER () AS n FROM c),
+tr AS (SELECT * FROM sp WHERE pos <= n * 70 // 100),
+te AS (SELECT * FROM sp WHERE pos > n * 70 // 100),
+d AS (SELECT te.applicant_id, tr.risk,
+             sqrt((te.s_age - tr.s_age) * (te.s_age - tr.s_age) + (te.s_job - tr.s_job) * (te.s_job - tr.s_job)
+                  + (te.s_credit_amount - tr.s_credit_amount) * (te.s_credit_amount - tr.s_credit_amount)
+                  + (te.s_duration - tr.s_duration) * (te.s_duration - tr.s_duration)) AS dist
+      FROM te, tr),
+k AS (SELECT applicant_id, max(dist) AS kth FROM (
+        SELECT applicant_id, dist FROM d QUALIFY row_number() OVER (PARTITION BY applicant_id ORDER BY dist) <= 5)
+      GROUP BY applicant_id),
+v AS (SELECT d.applicant_id, d.risk, count(*) AS votes FROM d JOIN k USING (applicant_id) WHERE d.dist <= k.kth
+      GROUP BY d.applicant_id, d.risk),
+b AS (SELECT applicant_id, risk AS predicted, sum(votes) OVER (PARTITION BY applicant_id) AS voters FROM v
+      QUALIFY row_number() OVER (PARTITION BY applicant_id ORDER BY votes DESC, risk) = 1)
+SELECT te.applicant_id, b.predicted, te.risk AS actual, b.voters FROM te LEFT JOIN b USING (applicant_id)
+"""
+
+KNN_ERROR_RATE_SQL = f"""
+SELECT 5 AS k, 70 AS percent, count(*) AS test_rows, count(*) FILTER (WHERE predicted IS DISTINCT FROM actual) AS wrong,
+       count(*) FILTER (WHERE predicted IS DISTINCT FROM actual) * 1.0 / nullif(count(*), 0) AS error_rate
+FROM ({KNN_CLASSIFY_SQL})
+"""

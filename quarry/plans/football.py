@@ -225,3 +225,119 @@ def football_table_scan(spark: SparkSession, data_dir: str, partitions: int = 8)
     return out.select(
         "league_id", "season", "games", F.col("home_goals").cast("long"), F.col("away_goals").cast("long"), "teams"
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+
+TEAM_ATTRIBUTE_MAX_SUMS_SQL = """
+SELECT team_api_id,
+       max(buildUpPlaySpeed + buildUpPlayPassing + buildUpPlayDribbling) AS max_buildup,
+       max(chanceCreationPassing + chanceCreationCrossing + chanceCreationShooting) AS max_chance_creation,
+       max(defencePressure + defenceAggression + defenceTeamWidth) AS max_defence,
+       count(*) AS records
+FROM team_attributes GROUP BY team_api_id
+"""
+
+TEAM_GOAL_TOTALS_SQL = """
+WITH h AS (SELECT home_team_api_id AS t, sum(home_team_goal) AS g, count(*) AS n FROM games GROUP BY 1),
+     a AS (SELECT away_team_api_id AS t, sum(away_team_goal) AS g, count(*) AS n FROM games GROUP BY 1)
+SELECT teams.team_api_id, CAST(h.g AS BIGINT) AS home_goals, CAST(a.g AS BIGINT) AS away_goals,
+       CASE WHEN coalesce(h.n, 0) + coalesce(a.n, 0) > 0
+            THEN CAST(coalesce(h.g, 0) + coalesce(a.g, 0) AS BIGINT) END AS sum_goals,
+       coalesce(h.n, 0) + coalesce(a.n, 0) AS games
+FROM teams LEFT JOIN h ON teams.team_api_id = h.t LEFT JOIN a ON teams.team_api_id = a.t
+"""
+
+TEAM_PROFILE_SQL = """
+WITH s AS (
+  SELECT team_api_id,
+         max(buildUpPlaySpeed + buildUpPlayPassing + buildUpPlayDribbling) AS sum_buildup,
+         max(chanceCreationPassing + chanceCreationCrossing + chanceCreationShooting) AS sum_chance_creation,
+         max(defencePressure + defenceAggression + defenceTeamWidth) AS sum_defence
+  FROM team_attributes GROUP BY team_api_id),
+g AS (
+  SELECT t, CAST(sum(goals) AS BIGINT) AS sum_goals FROM (
+    SELECT home_team_api_id AS t, home_team_goal AS goals FROM games
+    UNION ALL SELECT away_team_api_id, away_team_goal FROM games) GROUP BY t)
+SELECT teams.team_api_id, teams.team_long_name, s.sum_buildup, s.sum_chance_creation, s.sum_defence, g.sum_goals
+FROM teams LEFT JOIN s USING (team_api_id) LEFT JOIN g ON teams.team_api_id = g.t
+"""
+
+TEAMS_WITHOUT_RECORDS_SQL = """
+SELECT team_api_id, team_long_name,
+       team_api_id IN (SELECT team_api_id FROM team_attributes) AS has_attributes,
+       team_api_id IN (SELECT home_team_api_id FROM games UNION SELECT away_team_api_id FROM games) AS has_games
+FROM teams
+WHERE NOT (team_api_id IN (SELECT team_api_id FROM team_attributes))
+   OR NOT (team_api_id IN (SELECT home_team_api_id FROM games UNION SELECT away_team_api_id FROM games))
+"""
+
+_SLOT_UNION = " UNION ALL ".join(
+    f"SELECT {c} AS player_api_id, league_id, '{c[:4]}' AS side FROM games" for c in SLOTS
+)
+
+APPEARANCE_ROWS_SQL = f"SELECT s.* FROM ({_SLOT_UNION}) s JOIN players p USING (player_api_id)"
+
+PLAYER_APPEARANCES_SQL = f"""
+SELECT p.player_api_id, p.player_name, count(*) AS appearances, count(DISTINCT a.league_id) AS league_count,
+       count(*) FILTER (WHERE a.side = 'home') AS home_appearances,
+       count(*) FILTER (WHERE a.side = 'away') AS away_appearances
+FROM ({APPEARANCE_ROWS_SQL}) a JOIN players p USING (player_api_id)
+GROUP BY p.player_api_id, p.player_name
+"""
+
+PLAYER_PROFILE_SQL = f"""
+WITH apps AS ({PLAYER_APPEARANCES_SQL})
+SELECT apps.player_api_id, apps.player_name, pa.overall_rating,
+       pa.gk_diving + pa.gk_handling + pa.gk_kicking + pa.gk_positioning + pa.gk_reflexes AS sum_gk,
+       apps.appearances, apps.league_count
+FROM apps LEFT JOIN player_attributes pa USING (player_api_id)
+"""
+
+PLAYER_BEST_RATINGS_SQL = """
+SELECT id, player_api_id, date, overall_rating FROM player_attributes pa
+WHERE overall_rating = (SELECT max(overall_rating) FROM player_attributes q WHERE q.player_api_id = pa.player_api_id)
+  AND NOT EXISTS (SELECT 1 FROM player_attributes q WHERE q.player_api_id = pa.player_api_id AND q.overall_rating IS NULL)
+"""
+
+PROFILE_STAGE_COUNTS_SQL = f"""
+SELECT 'players' AS stage, count(*) AS n FROM players
+UNION ALL SELECT 'player_attributes', count(*) FROM player_attributes
+UNION ALL SELECT 'appearance_rows', count(*) FROM ({APPEARANCE_ROWS_SQL})
+UNION ALL SELECT 'appeared_players', count(*) FROM ({PLAYER_APPEARANCES_SQL})
+UNION ALL SELECT 'attribute_join', count(*) FROM players LEFT JOIN player_attributes USING (player_api_id)
+UNION ALL SELECT 'profile', count(*) FROM ({PLAYER_PROFILE_SQL})
+"""
+
+
+def _boards_sql(source: str, id_col: str, name_col: str, boards: dict[str, str], keep_max: set[str]) -> str:
+    parts = []
+    for board, value in boards.items():
+        rows = f"SELECT * FROM prof"
+        if board in keep_max:
+            rows = (
+                f"SELECT * FROM prof p WHERE {value} = (SELECT max({value}) FROM prof q WHERE q.{id_col} = p.{id_col}) "
+                f"AND NOT EXISTS (SELECT 1 FROM prof q WHERE q.{id_col} = p.{id_col} AND q.{value} IS NULL)"
+            )
+        parts.append(
+            f"SELECT * FROM (SELECT '{board}' AS board, row_number() OVER (ORDER BY value DESC, {id_col}) AS rank, "
+            f"{id_col}, {name_col}, value FROM (SELECT DISTINCT {id_col}, {name_col}, CAST({value} AS BIGINT) AS value "
+            f"FROM ({rows}) WHERE {value} IS NOT NULL)) WHERE rank <= 10"
+        )
+    return f"WITH prof AS ({source}) " + " UNION ALL ".join(parts)
+
+
+PLAYER_LEADERBOARDS_SQL = _boards_sql(
+    PLAYER_PROFILE_SQL, "player_api_id", "player_name",
+    {"gk": "sum_gk", "leagues": "league_count", "rating": "overall_rating", "appearances": "appearances"},
+    {"gk", "rating"},
+)
+
+TEAM_LEADERBOARDS_SQL = _boards_sql(
+    TEAM_PROFILE_SQL, "team_api_id", "team_long_name",
+    {"buildup": "sum_buildup", "chance_creation": "sum_chance_creation", "defence": "sum_defence", "goals": "sum_goals"},
+    set(),
+)
+
+LEAGUE_SEASON_DUCKDB_SQL = LEAGUE_SEASON_SQL.replace("{games}", "games").replace("{teams}", "teams")

@@ -82,7 +82,8 @@ def nearest_location(points: DataFrame, point_id: str, locations: DataFrame, loc
     )
     coords = q.select(point_id, "lon", "lat")
     scored = cands.join(coords, point_id).withColumn("km", haversine_km("lon", "lat", "r_lon", "r_lat"))
-    best = scored.groupBy(point_id).agg(F.min(F.struct("km", loc_id)).alias("b"))
+    # Distances equal to the millimetre count as ties, settled by the smaller id.
+    best = scored.groupBy(point_id).agg(F.min(F.struct(F.round("km", 6).alias("r"), loc_id, "km")).alias("b"))
     return best.select(point_id, F.col(f"b.{loc_id}").alias(loc_id), F.col("b.km").alias("km"))
 
 
@@ -133,3 +134,33 @@ def trends_near(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         "trend_place_id", "trend_name", F.col("rank").cast("int"), "hashtag", "posts"
     )
 
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+
+_KEY_SQL = (
+    "translate(regexp_replace({}, '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$', '', 'g'), "
+    "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+)
+
+GEOCODE_ACCOUNTS_SQL = f"""
+WITH g AS (SELECT {_KEY_SQL.format('name')} AS key, place_id, lon, lat FROM places
+           QUALIFY row_number() OVER (PARTITION BY key ORDER BY place_id) = 1)
+SELECT a.screen_name, a.location, g.place_id, g.lon, g.lat
+FROM accounts a LEFT JOIN g ON {_KEY_SQL.format('a.location')} = g.key AND g.key <> ''
+"""
+
+PLACES_IN_BOX_SQL = """
+SELECT place_id, name, lon, lat FROM places WHERE lon > -130 AND lon < -75 AND lat > 22 AND lat < 50
+"""
+
+NEAREST_TREND_LOCATION_SQL = """
+WITH t AS (SELECT place_id, lon, lat FROM places WHERE is_trend_location AND lon IS NOT NULL AND lat IS NOT NULL),
+d AS (SELECT p.place_id, t.place_id AS trend_place_id,
+             2 * 6371.0 * asin(sqrt(pow(sin((radians(t.lat) - radians(p.lat)) / 2), 2)
+               + cos(radians(p.lat)) * cos(radians(t.lat)) * pow(sin((radians(t.lon) - radians(p.lon)) / 2), 2))) AS km
+      FROM places p, t WHERE p.lon IS NOT NULL AND p.lat IS NOT NULL)
+SELECT place_id, trend_place_id, km FROM d
+QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY round(km, 6), trend_place_id) = 1
+"""

@@ -190,3 +190,85 @@ def read_post_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("counts_retweet").alias("retweet_count"),
         F.col("counts_favorite").alias("favorite_count"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+
+_WS = "[ \\t\\n\\v\\f\\r]"
+_LOWER_ASCII = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+POSTS_ONCE_SQL = "SELECT * FROM posts WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at) = 1"
+
+
+def _token_match_sql(term: str) -> str:
+    lowered = _LOWER_ASCII.format("text")
+    return f"list_contains(string_split_regex({lowered}, '[ \\t\\n\\r\\f]+'), '{term.lower()}')"
+
+
+STRIP_REPOSTS_SQL = f"""
+SELECT id, screen_name, t AS text FROM (
+  SELECT id, screen_name,
+         regexp_replace(regexp_replace(text, '(?s)(^|{_WS})(RT|MT)({_WS}.*)?$', '\\1'), '^{_WS}+|{_WS}+$', '', 'g') AS t
+  FROM posts WHERE NOT is_retweet AND text IS NOT NULL) WHERE t <> ''
+"""
+
+SEARCH_POSTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, id DESC) AS INTEGER) AS rank, id, created_at, screen_name, text
+FROM ({POSTS_ONCE_SQL}) WHERE {_token_match_sql('#lumenfest')} AND lang = 'en'
+ORDER BY created_at DESC, id DESC LIMIT 100
+"""
+
+CLIENT_SHARE_SQL = f"""
+WITH c AS (
+  SELECT coalesce(string_split(p, '>')[2], string_split(p, '>')[1]) AS client FROM (
+    SELECT regexp_replace(regexp_replace(source, '</a>', '', 'g'), '>$', '') AS p FROM ({POSTS_ONCE_SQL})
+    WHERE source IS NOT NULL)),
+n AS (SELECT client, count(*) AS n FROM c GROUP BY client)
+SELECT client, n, n * 100.0 / sum(n) OVER () AS share FROM n QUALIFY n > 10
+"""
+
+USER_TIMELINES_SQL = f"""
+SELECT screen_name, CAST(rank AS INTEGER) AS rank, id, created_at, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY screen_name ORDER BY created_at DESC, id DESC) AS rank
+  FROM ({POSTS_ONCE_SQL}) WHERE screen_name IS NOT NULL) WHERE rank <= 5
+"""
+
+LOOKUP_AUTHORS_SQL = f"""
+SELECT DISTINCT screen_name, location, created_at FROM accounts
+WHERE screen_name IN (SELECT screen_name FROM posts WHERE {_token_match_sql('#lumenfest')})
+"""
+
+FOLLOWED_ACCOUNTS_SQL = """
+SELECT DISTINCT screen_name, CAST(i AS INTEGER) AS pos, friends[i] AS followed
+FROM accounts, range(1, 6) t(i) WHERE friends[i] IS NOT NULL
+"""
+
+ACCOUNT_LOCATION_COUNTS_SQL = """
+SELECT location, count(*) AS n, count(DISTINCT screen_name) AS distinct_accounts FROM accounts GROUP BY location
+"""
+
+MERGE_POST_BATCHES_SQL = "SELECT DISTINCT * FROM posts"
+
+POST_INTAKE_VALIDATION_SQL = f"""
+SELECT id, reason IS NULL AS valid, reason FROM (
+  SELECT id, CASE WHEN id IS NULL THEN 'null_id'
+                  WHEN created_at IS NULL THEN 'null_created'
+                  WHEN screen_name IS NULL OR regexp_replace(screen_name, '{_WS}', '', 'g') = '' THEN 'no_author'
+                  WHEN text IS NULL THEN 'null_text'
+                  WHEN created_at > collected_at THEN 'future_post' END AS reason
+  FROM posts)
+"""
+
+ARCHIVE_POSTS_SQL = "SELECT *, CAST(collected_at AS DATE) AS collect_date FROM posts"
+
+COLLECTED_POSTS_SQL = f"""
+SELECT id, created_at, screen_name, text, lang, source, is_retweet, retweet_count, collected_at FROM ({POSTS_ONCE_SQL})
+"""
+
+HASHTAG_DAILY_COUNTS_SQL = f"""
+SELECT CAST(created_at AS DATE) AS day, hashtag, count(DISTINCT id) AS posts FROM (
+  SELECT id, created_at, unnest(list_distinct(list_transform(regexp_extract_all(text, '#[A-Za-z0-9_]+'),
+                                                               lambda x: {_LOWER_ASCII.format('x')}))) AS hashtag
+  FROM ({POSTS_ONCE_SQL}))
+GROUP BY 1, 2
+"""

@@ -143,3 +143,75 @@ def survey_elbow_curve(spark: SparkSession, data_dir: str, ks=tuple(range(2, 21)
     return spark.createDataFrame(curve.astype({"k": "int32", "trials": "int64"})).select(
         F.col("k").cast("int"), "mean_tot_withinss", F.col("trials").cast("long")
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, over views named like the tables.
+
+PARTY_BY_RACE_SQL = """
+WITH c AS (SELECT race, party, count(*) AS n FROM survey_responses
+           WHERE race IS NOT NULL AND party IS NOT NULL GROUP BY race, party),
+     g AS (SELECT r.race, p.party, coalesce(c.n, 0) AS n
+           FROM (SELECT DISTINCT race FROM c) r CROSS JOIN (SELECT DISTINCT party FROM c) p
+           LEFT JOIN c ON c.race = r.race AND c.party = p.party)
+SELECT race, party, n, round_even(n * 100.0 / sum(n) OVER (PARTITION BY race), 1) AS share,
+       n = max(n) OVER (PARTITION BY race) AND max(n) OVER (PARTITION BY race) > 0 AS is_plurality
+FROM g
+"""
+
+_EMPLOYER_CASE = "CASE emptype1 " + " ".join(
+    "WHEN {} THEN '{}'".format(k, v.replace("'", "''")) for k, v in EMPLOYER_LABELS.items()
+) + " ELSE 'Missing' END"
+
+EMPLOYER_TYPE_SHARES_SQL = f"""
+WITH c AS (SELECT emptype1, count(*) AS n FROM survey_responses WHERE q1 = 1 GROUP BY emptype1),
+     p AS (SELECT emptype1, n, CAST(round_even(n * 100.0 / sum(n) OVER (), 0) AS INTEGER) AS pct FROM c)
+SELECT emptype1, n, pct, {_EMPLOYER_CASE} AS label, {_EMPLOYER_CASE} || ' ' || pct || '%' AS caption FROM p
+"""
+
+INTERNET_USE_BY_SEX_SQL = """
+SELECT sex, eminuse, count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY sex), 1) AS pct
+FROM survey_responses GROUP BY sex, eminuse
+"""
+
+_INCOME_CASE = "CASE inc " + " ".join(
+    "WHEN {} THEN '{}'".format(k, v.replace("'", "''")) for k, v in INCOME_LABELS.items()
+) + " END"
+
+INCOME_BY_SEX_SQL = f"""
+WITH c AS (SELECT sex, inc, count(*) AS n FROM survey_responses
+           WHERE sex IS NOT NULL AND inc IS NOT NULL GROUP BY sex, inc),
+     g AS (SELECT s.sex, i.inc, coalesce(c.n, 0) AS n
+           FROM (SELECT DISTINCT sex FROM c) s CROSS JOIN (SELECT DISTINCT inc FROM c) i
+           LEFT JOIN c ON c.sex = s.sex AND c.inc = i.inc)
+SELECT sex, inc, n, round_even(n * 100.0 / sum(n) OVER (PARTITION BY sex), 1) AS pct, {_INCOME_CASE} AS label FROM g
+"""
+
+EMPLOYER_RATE_BY_RACE_SQL = """
+SELECT race, count(*) FILTER (WHERE emptype1 = 1) AS matches, count(*) AS total,
+       100.0 * count(*) FILTER (WHERE emptype1 = 1) / count(*) AS percent
+FROM survey_responses GROUP BY race HAVING count(*) FILTER (WHERE emptype1 = 1) > 0
+"""
+
+DIVORCE_RATE_BY_RACE_SQL = """
+SELECT race, count(*) FILTER (WHERE marital = 3) AS divorced, count(*) AS total,
+       100.0 * count(*) FILTER (WHERE marital = 3) / count(*) AS percent
+FROM survey_responses GROUP BY race
+"""
+
+CLEAN_YES_NO_ANSWERS_SQL = """
+SELECT respid, eminuse, intmob, home4nw, smart1, cable1 FROM survey_responses
+WHERE eminuse < 8 AND intmob < 8 AND home4nw < 8 AND smart1 < 8 AND cable1 < 8
+"""
+
+YES_NO_VALUE_COUNTS_SQL = """
+WITH raw AS (UNPIVOT (SELECT eminuse, intmob, home4nw, smart1, cable1 FROM survey_responses)
+             ON eminuse, intmob, home4nw, smart1, cable1 INTO NAME question VALUE answer),
+     clean AS (UNPIVOT (SELECT eminuse, intmob, home4nw, smart1, cable1 FROM survey_responses
+                        WHERE eminuse < 8 AND intmob < 8 AND home4nw < 8 AND smart1 < 8 AND cable1 < 8)
+               ON eminuse, intmob, home4nw, smart1, cable1 INTO NAME question VALUE answer)
+SELECT 'raw' AS stage, question, answer, count(*) AS n FROM raw WHERE answer IS NOT NULL GROUP BY question, answer
+UNION ALL
+SELECT 'clean', question, answer, count(*) FROM clean WHERE answer IS NOT NULL GROUP BY question, answer
+"""
