@@ -3,9 +3,9 @@
 A line is one co-occurrence context with no distance limit.  Work is done per
 line inside the row (array functions and ``explode``), then aggregated by key
 with Spark's partial (map-side) aggregation, so the shuffle carries one row per
-key and partition instead of one per occurrence.  Location lists are built as
-``(key, loc, n)`` long rows first; arrays are assembled only at the end, and
-the long form is offered for keys too hot to hold as one value.
+key and partition instead of one per occurrence.  Location lists are built from
+weighted ``(key, loc, n)`` rows in a single grouping by key; the long form
+(summed per location) is offered for keys too hot to hold as one value.
 """
 
 from __future__ import annotations
@@ -81,8 +81,8 @@ def explode_stripes(stripes_df: DataFrame) -> DataFrame:
 def collect_locations(long: DataFrame, keys: list[str], loc: str = "loc", n: str = "n") -> DataFrame:
     """Per key, every location once per occurrence, sorted: ``*keys, locs, n``.
 
-    ``long`` holds ``(*keys, loc, n)`` rows, already summed per location, so
-    the array is built from one entry per distinct location.
+    ``long`` holds ``(*keys, loc, n)`` rows meaning ``n`` occurrences at
+    ``loc``; rows need not be summed per location first.
     """
     grouped = long.groupBy(*keys).agg(F.collect_list(F.struct(F.col(loc).alias("loc"), F.col(n).alias("n"))).alias("e"))
     locs = F.sort_array(F.flatten(F.transform("e", lambda x: F.array_repeat(x["loc"], x["n"].cast("int")))))
@@ -128,69 +128,69 @@ def token_lemmas(tokens: DataFrame, dictionary: DataFrame, token: str = "token")
 
     A token that is a dictionary key takes the key's lemma list (possibly
     empty, and then it yields nothing downstream); any other token stands for
-    itself.  Joining distinct tokens lemmatises each key once.
+    itself.
+    """
+    return lemmatize(tokens.select(token).distinct(), token, dictionary, known=True)
+
+
+def lemmatize(df: DataFrame, token: str, dictionary: DataFrame, known: bool = False) -> DataFrame:
+    """Adds ``lemmas`` (and ``known``) for the ``token`` column by a left join on the dictionary.
+
+    The dictionary is a reference table, so the join normally runs as a
+    broadcast hash join (Spark decides from its size at run time) and the big
+    side is not shuffled.
     """
     d = dictionary.select(F.col("form").alias(token), F.col("lemmas").alias("_lemmas"))
-    return (
-        tokens.select(token)
-        .distinct()
-        .join(d, token, "left")
-        .select(
-            token,
-            F.col("_lemmas").isNotNull().alias("known"),
-            F.coalesce(F.col("_lemmas"), F.array(F.col(token))).alias("lemmas"),
-        )
-    )
+    out = df.join(d, token, "left").withColumn("lemmas", F.coalesce(F.col("_lemmas"), F.array(F.col(token))))
+    if known:
+        out = out.withColumn("known", F.col("_lemmas").isNotNull())
+        return out.select(token, "known", "lemmas")
+    return out.drop("_lemmas")
 
 
-def _line_lemma_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per line: ``file, line_no, loc, mult, e`` with ``e`` the array of
-    ``(token, lemma, cnt)``, one entry per lemma of each distinct token."""
-    per_tok = lines.select("file", "line_no", "loc", "mult", F.explode(token_counts("tokens")).alias("tc")).select(
+def _line_lemma_counts(lines: DataFrame, dictionary: DataFrame, tokens: str = "tokens", key=None) -> DataFrame:
+    """Per line: ``loc, mult, e`` with ``e`` the array of ``(token, lemmas, cnt)``, one entry
+    per distinct token of the line.  ``key`` maps a token to its dictionary key."""
+    per_tok = lines.select("file", "line_no", "loc", "mult", F.explode(token_counts(tokens)).alias("tc")).select(
         "file", "line_no", "loc", "mult", F.col("tc.token").alias("token"), F.col("tc.cnt").alias("cnt")
     )
-    lex = token_lemmas(per_tok, dictionary)
-    with_lemmas = per_tok.join(lex, "token", "left").select(
-        "file", "line_no", "loc", "mult", "token", "cnt", F.explode("lemmas").alias("lemma")
-    )
+    per_tok = per_tok.withColumn("_key", key(F.col("token")) if key else F.col("token"))
+    with_lemmas = lemmatize(per_tok, "_key", dictionary)
     return with_lemmas.groupBy("file", "line_no", "loc", "mult").agg(
-        F.collect_list(F.struct("token", "lemma", "cnt")).alias("e")
+        F.collect_list(F.struct("token", "lemmas", "cnt")).alias("e")
     )
 
 
+def _lemma_pair_rows(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
+    per_line = _line_lemma_counts(run_lines(corpus), dictionary)
+    a = per_line.select("loc", "mult", "e", F.explode("e").alias("a"))
+    ab = a.select("loc", "mult", "a", F.explode("e").alias("b")).where(F.col("a.token") != F.col("b.token"))
+    l1 = ab.select("loc", "mult", "a", "b", F.explode("a.lemmas").alias("w1"))
+    l2 = l1.select("loc", "mult", "a", "b", "w1", F.explode("b.lemmas").alias("w2")).where(F.col("w1") != F.col("w2"))
+    return l2.select("w1", "w2", "loc", (F.col("a.cnt") * F.col("b.cnt") * F.col("mult")).alias("n"))
+
+
 def lemma_pair_locations(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``w1, w2, loc, n``: occurrences of each ordered pair of different lemmas per location.
 
     Every ordered pair of positions whose tokens differ contributes each
     combination of their lemmas with ``l1 != l2``.
     """
-    per_line = _line_lemma_counts(run_lines(corpus), dictionary)
-    a = per_line.select("loc", "mult", "e", F.explode("e").alias("a"))
-    ab = a.select("loc", "mult", "a", F.explode("e").alias("b")).where(
-        (F.col("a.token") != F.col("b.token")) & (F.col("a.lemma") != F.col("b.lemma"))
-    )
-    return ab.groupBy(F.col("a.lemma").alias("w1"), F.col("b.lemma").alias("w2"), "loc").agg(
-        F.sum(F.col("a.cnt") * F.col("b.cnt") * F.col("mult")).alias("n")
-    )
+    return _lemma_pair_rows(corpus, dictionary).groupBy("w1", "w2", "loc").agg(F.sum("n").alias("n"))
 
 
 def lemma_pairs(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``w1, w2, locs, n`` for every ordered pair of different lemmas sharing a line."""
-    return collect_locations(lemma_pair_locations(corpus, dictionary), ["w1", "w2"])
+    """``w1, w2, locs, n`` for every ordered pair of different lemmas sharing a line.
 
+    Per-line rows go straight into one grouping by pair, a single shuffle.
+    """
+    return collect_locations(_lemma_pair_rows(corpus, dictionary), ["w1", "w2"])
 
-def lemma_triple_locations(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``w1, w2, w3, loc, n``: triples of pairwise different lemmas in reading order.
 
-    Positions ``i < j < k`` with pairwise different tokens; every lemma
-    combination of the three, in that order, with pairwise different lemmas.
-    Positions are generated by exploding suffixes (``slice``), so only the
-    triples themselves are produced, never the full cube.
-    """
+def _lemma_triple_rows(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     lines = run_lines(corpus)
     pos = lines.select("file", "line_no", "loc", "mult", F.posexplode("tokens").alias("pos", "token"))
-    lex = token_lemmas(pos, dictionary)
-    pos = pos.join(lex, "token", "left").where(F.size("lemmas") > 0)
+    pos = lemmatize(pos, "token", dictionary).where(F.size("lemmas") > 0)
     per_line = pos.groupBy("file", "line_no", "loc", "mult").agg(
         F.sort_array(F.collect_list(F.struct("pos", "token", "lemmas"))).alias("t")
     )
@@ -206,12 +206,23 @@ def lemma_triple_locations(corpus: DataFrame, dictionary: DataFrame) -> DataFram
     l3 = l2.select("loc", "mult", "w1", "w2", F.explode("c.lemmas").alias("w3")).where(
         (F.col("w3") != F.col("w1")) & (F.col("w3") != F.col("w2"))
     )
-    return l3.groupBy("w1", "w2", "w3", "loc").agg(F.sum("mult").alias("n"))
+    return l3.select("w1", "w2", "w3", "loc", F.col("mult").alias("n"))
+
+
+def lemma_triple_locations(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``w1, w2, w3, loc, n``: triples of pairwise different lemmas in reading order.
+
+    Positions ``i < j < k`` with pairwise different tokens; every lemma
+    combination of the three, in that order, with pairwise different lemmas.
+    Positions are generated by exploding suffixes (``slice``), so only the
+    triples themselves are produced, never the full cube.
+    """
+    return _lemma_triple_rows(corpus, dictionary).groupBy("w1", "w2", "w3", "loc").agg(F.sum("n").alias("n"))
 
 
 def lemma_triples(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``w1, w2, w3, locs, n`` for triples of different lemmas in reading order."""
-    return collect_locations(lemma_triple_locations(corpus, dictionary), ["w1", "w2", "w3"])
+    return collect_locations(_lemma_triple_rows(corpus, dictionary), ["w1", "w2", "w3"])
 
 
 def concordance_locations(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -236,39 +247,30 @@ def concordance(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     return collect_locations(concordance_locations(corpus, dictionary), ["lemma", "form"])
 
 
+def _pair_concordance_rows(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
+    lines = tagged_lines(distinct_lines(corpus), greedy=False).withColumn("tokens", tokenize(F.col("body"), "alnum_lower"))
+    per_line = _line_lemma_counts(lines, dictionary, key=fold_jv)
+    a = per_line.select("loc", "mult", "e", F.explode("e").alias("a"))
+    ab = a.select("loc", "mult", "a", F.explode("e").alias("b"))
+    w = F.when(F.col("a.token") == F.col("b.token"), F.col("a.cnt") * (F.col("a.cnt") - 1)).otherwise(
+        F.col("a.cnt") * F.col("b.cnt")
+    ) * F.col("mult")
+    ab = ab.select("loc", "a", "b", w.alias("n")).where(F.col("n") > 0)
+    l1 = ab.select("loc", "n", "a", "b", F.explode("a.lemmas").alias("w1"))
+    l2 = l1.select("loc", "n", "a", "b", "w1", F.explode("b.lemmas").alias("w2"))
+    return l2.select("w1", "w2", F.col("a.token").alias("form1"), F.col("b.token").alias("form2"), "loc", "n")
+
+
 def pair_concordance_locations(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``w1, w2, form1, form2, loc, n`` for ordered pairs of positions ``i != j``.
 
     Tokens are the ``alnum_lower`` words of the body; equal tokens pair too.
-    Pairs of written forms are counted per location first; each form is then
-    lemmatised (folded j/v, exact key) and the pair expands to all lemma
-    combinations, equal lemmas allowed.
+    Each distinct form of a line is lemmatised (folded j/v, exact key) before
+    pairing, and a pair expands to all lemma combinations, equal lemmas allowed.
     """
-    lines = tagged_lines(distinct_lines(corpus), greedy=False)
-    per_line = lines.select("loc", "mult", token_counts(tokenize(F.col("body"), "alnum_lower")).alias("tc"))
-    a = per_line.select("loc", "mult", "tc", F.explode("tc").alias("a"))
-    ab = a.select("loc", "mult", "a", F.explode("tc").alias("b"))
-    w = F.when(F.col("a.token") == F.col("b.token"), F.col("a.cnt") * (F.col("a.cnt") - 1)).otherwise(
-        F.col("a.cnt") * F.col("b.cnt")
-    ) * F.col("mult")
-    pairs = (
-        ab.select(F.col("a.token").alias("form1"), F.col("b.token").alias("form2"), "loc", w.alias("n"))
-        .where(F.col("n") > 0)
-        .groupBy("form1", "form2", "loc")
-        .agg(F.sum("n").alias("n"))
-    )
-    forms = pairs.select(F.col("form1").alias("form")).union(pairs.select(F.col("form2").alias("form"))).distinct()
-    forms = forms.withColumn("token", fold_jv("form"))
-    lex = token_lemmas(forms, dictionary).join(forms, "token").select("form", "lemmas")
-    l1 = lex.select(F.col("form").alias("form1"), F.col("lemmas").alias("lem1"))
-    l2 = lex.select(F.col("form").alias("form2"), F.col("lemmas").alias("lem2"))
-    joined = pairs.join(l1, "form1").join(l2, "form2")
-    out = joined.select("form1", "form2", "loc", "n", F.explode("lem1").alias("w1"), "lem2").select(
-        "w1", F.explode("lem2").alias("w2"), "form1", "form2", "loc", "n"
-    )
-    return out.groupBy("w1", "w2", "form1", "form2", "loc").agg(F.sum("n").alias("n"))
+    return _pair_concordance_rows(corpus, dictionary).groupBy("w1", "w2", "form1", "form2", "loc").agg(F.sum("n").alias("n"))
 
 
 def pair_concordance(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``w1, w2, form1, form2, locs, n``: locations of every ordered pair of written forms."""
-    return collect_locations(pair_concordance_locations(corpus, dictionary), ["w1", "w2", "form1", "form2"])
+    return collect_locations(_pair_concordance_rows(corpus, dictionary), ["w1", "w2", "form1", "form2"])

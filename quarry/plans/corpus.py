@@ -137,6 +137,18 @@ def lemma_pair_locations_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.lemma_pair_locations(corpus, lemma_dictionary(spark, data_dir))
 
 
+def lemma_triple_locations_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per lemma triple and location with its count: the triple job without giant lists."""
+    corpus = table(spark, data_dir, "corpus_lines")
+    return co.lemma_triple_locations(corpus, lemma_dictionary(spark, data_dir))
+
+
+def pair_concordance_locations_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per lemma pair, written-form pair and location with its count."""
+    corpus = table(spark, data_dir, "corpus_lines")
+    return co.pair_concordance_locations(corpus, lemma_dictionary(spark, data_dir))
+
+
 def top_lemma_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` lemma pairs that occur together most often, with their locations.
 
