@@ -161,8 +161,21 @@ def _line_lemma_counts(lines: DataFrame, dictionary: DataFrame, tokens: str = "t
     )
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition per-line rows into a fixed number of partitions before they fan out.
+
+    Lines are small before co-occurrence expands them by orders of magnitude;
+    adaptive execution would otherwise merge them into a few partitions sized
+    for their input, leaving the expansion to a few tasks.  An explicit count is
+    kept as it is.
+    """
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    return df.repartition(parts, *keys)
+
+
 def _lemma_pair_rows(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
-    per_line = _line_lemma_counts(run_lines(corpus), dictionary)
+    per_line = spread(_line_lemma_counts(run_lines(corpus), dictionary), ["file", "line_no"])
     a = per_line.select("loc", "mult", "e", F.explode("e").alias("a"))
     ab = a.select("loc", "mult", "a", F.explode("e").alias("b")).where(F.col("a.token") != F.col("b.token"))
     l1 = ab.select("loc", "mult", "a", "b", F.explode("a.lemmas").alias("w1"))
@@ -191,8 +204,11 @@ def _lemma_triple_rows(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     lines = run_lines(corpus)
     pos = lines.select("file", "line_no", "loc", "mult", F.posexplode("tokens").alias("pos", "token"))
     pos = lemmatize(pos, "token", dictionary).where(F.size("lemmas") > 0)
-    per_line = pos.groupBy("file", "line_no", "loc", "mult").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "token", "lemmas"))).alias("t")
+    per_line = spread(
+        pos.groupBy("file", "line_no", "loc", "mult").agg(
+            F.sort_array(F.collect_list(F.struct("pos", "token", "lemmas"))).alias("t")
+        ),
+        ["file", "line_no"],
     )
     a = per_line.select("loc", "mult", "t", F.posexplode("t").alias("i", "a"))
     b = a.select("loc", "mult", "t", "i", "a", F.posexplode(F.slice("t", F.col("i") + 2, F.size("t"))).alias("j", "b")).where(
@@ -249,7 +265,7 @@ def concordance(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def _pair_concordance_rows(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     lines = tagged_lines(distinct_lines(corpus), greedy=False).withColumn("tokens", tokenize(F.col("body"), "alnum_lower"))
-    per_line = _line_lemma_counts(lines, dictionary, key=fold_jv)
+    per_line = spread(_line_lemma_counts(lines, dictionary, key=fold_jv), ["file", "line_no"])
     a = per_line.select("loc", "mult", "e", F.explode("e").alias("a"))
     ab = a.select("loc", "mult", "a", F.explode("e").alias("b"))
     w = F.when(F.col("a.token") == F.col("b.token"), F.col("a.cnt") * (F.col("a.cnt") - 1)).otherwise(

@@ -48,6 +48,7 @@ def grid_neighbours(
     extent: float,
     weight: str | None = None,
     slack: float = 0.0,
+    groups: list[str] = (),
 ) -> DataFrame:
     """All reference points within the ``k``-th smallest distance of each query.
 
@@ -57,36 +58,53 @@ def grid_neighbours(
     at most the query's ``k``-th smallest distance counted with weights (all of
     them when fewer than ``k`` exist).  ``slack`` widens the cut relatively,
     for callers that re-rank candidates by another, monotone distance.
+    ``groups`` are columns of both sides that must also match: several
+    independent searches (say, one per train/test split) run as one.
     """
     w_col = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     rq = [f"_r{i}" for i in range(len(coords))]
-    r = refs.select(*[F.col(c).cast("double").alias(rq[i]) for i, c in enumerate(coords)], *payload, w_col.alias("w"))
-    q = queries.select(qid, *[F.col(c).cast("double").alias(c) for c in coords])
+    groups = list(groups)
+    keys = groups + [qid]
+    r = refs.select(*groups, *[F.col(c).cast("double").alias(rq[i]) for i, c in enumerate(coords)], *payload, w_col.alias("w"))
+    q = queries.select(*keys, *[F.col(c).cast("double").alias(c) for c in coords])
     pending = materialize(q)
+    sc = queries.sparkSession.sparkContext
+    parts = max(sc.defaultParallelism, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
     results = []
     h = start_cell
     levels = max(1, int(math.ceil(math.log2(max(extent / start_cell, 1.0)))) + 1)
     for level in range(levels):
         last = level == levels - 1
-        qx = pending.select(qid, *coords, _neighbour_cells(coords, h).alias("cell"))
-        rx = r.withColumn("cell", _cell(rq, h))
-        cand = qx.join(rx, "cell").drop("cell")
+        qx = pending.select(*keys, *coords, _neighbour_cells(coords, h).alias("cell"))
+        # Hash-partitioning the reference side by the join key, into a fixed number of
+        # partitions that adaptive execution will not merge, spreads the candidate work
+        # over all cores even when Spark broadcasts the query side.
+        rx = r.withColumn("cell", _cell(rq, h)).repartition(parts, "cell", *groups)
+        cand = qx.join(rx, ["cell", *groups]).drop("cell")
         d2 = sum((F.col(c) - F.col(rq[i])) * (F.col(c) - F.col(rq[i])) for i, c in enumerate(coords))
-        cand = cand.select(qid, *payload, F.sqrt(d2).alias("dist"), "w")
-        wq = Window.partitionBy(qid).orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = cand.withColumn("_cum", F.sum("w").over(wq)).withColumn("_tot", F.sum("w").over(Window.partitionBy(qid)))
-        kth = F.min(F.when(F.col("_cum") >= k, F.col("dist"))).over(Window.partitionBy(qid))
-        ranked = ranked.withColumn("_kth", F.coalesce(kth, F.max("dist").over(Window.partitionBy(qid))))
+        cand = cand.select(*keys, *payload, F.sqrt(d2).alias("dist"), "w")
+        # Every point within the k-th weighted distance has rank <= k (weights are >= 1),
+        # so a rank filter keeps the answer; Spark applies it per partition before the
+        # shuffle, which then carries at most k rows (plus ties) per query and partition.
+        # With a slack, near ties beyond rank k are kept too, so no rank filter then.
+        if slack == 0.0:
+            cand = cand.withColumn("_rk", F.rank().over(Window.partitionBy(*keys).orderBy("dist"))).where(F.col("_rk") <= k)
+        wq = Window.partitionBy(*keys).orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*keys)
+        ranked = cand.withColumn("_cum", F.sum("w").over(wq)).withColumn("_tot", F.sum("w").over(whole))
+        kth = F.min(F.when(F.col("_cum") >= k, F.col("dist"))).over(whole)
+        ranked = ranked.withColumn("_kth", F.coalesce(kth, F.max("dist").over(whole)))
         ok = (F.col("_tot") >= k) & (F.col("_kth") * F.lit(1.0 + slack) <= F.lit(h))
         if last:
             ok = F.lit(True)
-        staged = materialize(ranked.withColumn("_ok", ok))
-        done = staged.where(F.col("_ok") & (F.col("dist") <= F.col("_kth") * F.lit(1.0 + slack)))
-        results.append(done.select(qid, *payload, "dist", "w"))
+        # Only the answers of resolved queries are kept; the others are searched again.
+        done = materialize(
+            ranked.where(ok & (F.col("dist") <= F.col("_kth") * F.lit(1.0 + slack))).select(*keys, *payload, "dist", "w")
+        )
+        results.append(done)
         if last:
             break
-        resolved = staged.where("_ok").select(qid).distinct()
-        pending = materialize(pending.join(resolved, qid, "left_anti"))
+        pending = materialize(pending.join(done.select(*keys).distinct(), keys, "left_anti"))
         if pending.isEmpty():
             break
         h *= 2.0
@@ -94,3 +112,12 @@ def grid_neighbours(
     for extra in results[1:]:
         out = out.unionByName(extra)
     return out
+
+
+def start_cell_for(k: int, n_refs: int, dims: int, extent: float = 1.0) -> float:
+    """A first cell side (a power of two times ``extent``) whose ball is expected to hold
+    about ``2k`` of ``n_refs`` points spread over the extent."""
+    ball = math.pi ** (dims / 2) / math.gamma(dims / 2 + 1)
+    h = extent * (2.0 * max(k, 1) / (ball * max(n_refs, 1))) ** (1.0 / dims)
+    h = min(extent, max(extent / 1024, h))
+    return extent * 2.0 ** math.ceil(math.log2(h / extent))

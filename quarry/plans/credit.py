@@ -4,15 +4,14 @@ summaries, outlier trimming, least-squares fits and k-means clustering.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import kmeans as KM
 from quarry.operators import relational as R
 from quarry.operators import regression as LM
-from quarry.operators.neighbours import grid_neighbours
+from quarry.operators.neighbours import grid_neighbours, start_cell_for
+from quarry.operators.positions import with_positions
 from quarry.session import materialize, table
 
 FEATURES = ["age", "job", "credit_amount", "duration"]
@@ -35,19 +34,29 @@ def ordered_split(spark: SparkSession, data_dir: str, percent: int = 70) -> Data
     return R.ordered_split(a, "applicant_id", percent).select("applicant_id", "pos", "part")
 
 
-def _split_features(spark: SparkSession, data_dir: str, percent: int) -> DataFrame:
+def _positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Scaled complete applicants numbered in id order, and their count."""
     scaled = scale_credit_features(spark, data_dir).na.drop(subset=SCALED)
-    return materialize(R.ordered_split(scaled, "applicant_id", percent))
+    numbered = materialize(with_positions(scaled, ["applicant_id"], "pos"))
+    return numbered, numbered.count()
 
 
-def _neighbours(split: DataFrame, k: int) -> DataFrame:
-    """Exact voters of every test row: training points within its k-th distance."""
-    train = split.where(F.col("part") == "train").groupBy(*SCALED, "risk").agg(F.count(F.lit(1)).alias("w"))
-    test = split.where(F.col("part") == "test").select("applicant_id", *SCALED)
-    n_train = split.where(F.col("part") == "train").count()
-    start = min(1.0, max(1.0 / 64, (max(k, 1) / max(n_train, 1)) ** (1.0 / len(SCALED))))
-    start = 2.0 ** math.floor(math.log2(start))
-    return grid_neighbours(test, train, "applicant_id", SCALED, k, ["risk"], start_cell=start, extent=1.0, weight="w")
+def _neighbours(numbered: DataFrame, n: int, k: int, percents: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Exact voters of every test row of every split: training points within its k-th distance.
+
+    All train shares run as one search, keyed by ``percent``.  Identical
+    training points (same features and label) are collapsed into weights.
+    """
+    cuts = F.create_map(*[x for p in percents for x in (F.lit(p), F.lit(n * p // 100))])
+    tagged = numbered.select("*", F.explode(F.array(*[F.lit(p) for p in percents])).alias("percent"))
+    tagged = tagged.withColumn("_train", F.col("pos") <= cuts[F.col("percent")])
+    train = tagged.where("_train").groupBy("percent", *SCALED, "risk").agg(F.count(F.lit(1)).alias("w"))
+    test = tagged.where(~F.col("_train")).select("percent", "applicant_id", *SCALED, "risk")
+    start = start_cell_for(k, max(1, n * min(percents) // 100), len(SCALED))
+    cands = grid_neighbours(
+        test, train, "applicant_id", SCALED, k, ["risk"], start_cell=start, extent=1.0, weight="w", groups=["percent"]
+    )
+    return cands, test
 
 
 def _votes(cands: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,12 +71,12 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 5, percent: int =
     Every training point tied with the k-th distance votes; a tied vote goes to
     the smallest label.
     """
-    split = _split_features(spark, data_dir, percent)
-    cands = _neighbours(split, k)
-    best = _votes(cands, ["applicant_id"]).where("_r = 1").select(
+    numbered, n = _positions(spark, data_dir)
+    cands, test = _neighbours(numbered, n, k, [percent])
+    best = _votes(cands, ["percent", "applicant_id"]).where("_r = 1").select(
         "applicant_id", F.col("risk").alias("predicted"), F.col("voters").cast("long")
     )
-    actual = split.where(F.col("part") == "test").select("applicant_id", F.col("risk").alias("actual"))
+    actual = test.select("applicant_id", F.col("risk").alias("actual"))
     return actual.join(best, "applicant_id", "left").select("applicant_id", "predicted", "actual", "voters")
 
 
@@ -82,38 +91,34 @@ def knn_error_rate(spark: SparkSession, data_dir: str, k: int = 5, percent: int
     ).withColumn("error_rate", F.try_divide(F.col("wrong").cast("double"), F.col("test_rows").cast("double")))
 
 
-def _grid_rates(spark: SparkSession, data_dir: str, ks: list[int], percent: int) -> DataFrame:
-    """Error rate for every ``k`` from one neighbour search at the largest ``k``."""
-    split = _split_features(spark, data_dir, percent)
-    kmax = max(ks)
-    cands = materialize(_neighbours(split, kmax))
-    w = Window.partitionBy("applicant_id").orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _grid_rates(spark: SparkSession, data_dir: str, ks: list[int], percents: list[int]) -> DataFrame:
+    """Error rate for every ``k`` and share from one neighbour search at the largest ``k``."""
+    numbered, n = _positions(spark, data_dir)
+    cands, test = _neighbours(numbered, n, max(ks), percents)
+    cands = materialize(cands)
+    keys = ["percent", "applicant_id"]
+    w = Window.partitionBy(*keys).orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = cands.withColumn("_cum", F.sum("w").over(w))
-    kth = cum.select("applicant_id", "dist", "_cum", F.explode(F.array(*[F.lit(x) for x in ks])).alias("k")).groupBy(
-        "applicant_id", "k"
+    kth = cum.select(*keys, "dist", "_cum", F.explode(F.array(*[F.lit(x) for x in ks])).alias("k")).groupBy(
+        *keys, "k"
     ).agg(F.coalesce(F.min(F.when(F.col("_cum") >= F.col("k"), F.col("dist"))), F.max("dist")).alias("kth"))
-    voters = cands.join(kth, "applicant_id").where(F.col("dist") <= F.col("kth"))
-    best = _votes(voters, ["applicant_id", "k"]).where("_r = 1").select("applicant_id", "k", F.col("risk").alias("predicted"))
-    test = split.where(F.col("part") == "test").select("applicant_id", F.col("risk").alias("actual"))
-    grid = test.select("applicant_id", "actual", F.explode(F.array(*[F.lit(x) for x in ks])).alias("k"))
-    joined = grid.join(best, ["applicant_id", "k"], "left")
-    return joined.groupBy("k").agg(
+    voters = cands.join(kth, keys).where(F.col("dist") <= F.col("kth"))
+    best = _votes(voters, [*keys, "k"]).where("_r = 1").select(*keys, "k", F.col("risk").alias("predicted"))
+    grid = test.select(*keys, F.col("risk").alias("actual"), F.explode(F.array(*[F.lit(x) for x in ks])).alias("k"))
+    joined = grid.join(best, [*keys, "k"], "left")
+    return joined.groupBy("percent", "k").agg(
         F.try_divide(
             F.count_if(~F.col("predicted").eqNullSafe(F.col("actual"))).cast("double"), F.count(F.lit(1)).cast("double")
         ).alias("error_rate")
-    ).withColumn("percent", F.lit(percent))
+    )
 
 
 def knn_grid(spark: SparkSession, data_dir: str, ks=tuple(range(1, 21)), percents=(60, 70, 80)) -> DataFrame:
     """Error rate for every ``k`` and train share, one column per share."""
-    ks = list(ks)
-    parts = [_grid_rates(spark, data_dir, ks, p) for p in percents]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    wide = allp.groupBy("k").pivot("percent", list(percents)).agg(F.first("error_rate"))
-    names = {str(p): f"err_{p}" for p in percents}
-    out = wide.select(F.col("k").cast("int"), *[F.col(str(p)).alias(names[str(p)]) for p in percents])
+    ks, percents = list(ks), list(percents)
+    rates = _grid_rates(spark, data_dir, ks, percents)
+    wide = rates.groupBy("k").pivot("percent", percents).agg(F.first("error_rate"))
+    out = wide.select(F.col("k").cast("int"), *[F.col(str(p)).alias(f"err_{p}") for p in percents])
     ks_df = spark.createDataFrame([(k,) for k in ks], "k int")
     return ks_df.join(out, "k", "left")
 
