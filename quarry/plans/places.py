@@ -125,7 +125,7 @@ def trends_near(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     )
     near = nearest_location(home.select(F.col("place_id").alias("home_id"), "lon", "lat").distinct(), "home_id", trend_locations(places))
     authors = home.select("screen_name", F.col("place_id").alias("home_id")).join(near, "home_id")
-    p = posts_once(spark, data_dir).select("id", "screen_name", F.explode(hashtags("text")).alias("hashtag"))
+    p = posts_once(spark, data_dir, ["screen_name", "text"]).select("id", "screen_name", F.explode(hashtags("text")).alias("hashtag"))
     tagged = p.join(authors.select("screen_name", "trend_place_id"), "screen_name")
     counts = tagged.groupBy("trend_place_id", "hashtag").agg(F.count_distinct("id").alias("posts"))
     top = R.top_n_per_group(counts, ["trend_place_id"], [F.col("posts").desc(), F.col("hashtag").asc()], k)

@@ -40,8 +40,12 @@ def first_seen(df: DataFrame, key: str = "id", order: str = "collected_at") -> D
     return picked.select("_row.*")
 
 
-def posts_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_seen(posts(spark, data_dir))
+def posts_once(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """Each post once (its earliest collected row), carrying only ``cols`` through the shuffle."""
+    p = posts(spark, data_dir)
+    if cols is not None:
+        p = p.select(*dict.fromkeys(["id", "collected_at", *cols]))
+    return first_seen(p)
 
 
 # Cut a hand-written repost from its marker on: 'RT' or 'MT' as a whole word.
@@ -63,7 +67,7 @@ def search_posts(
     spark: SparkSession, data_dir: str, term: str = "#lumenfest", n: int = 100, lang: str | None = "en", since_id: int | None = None
 ) -> DataFrame:
     """The newest ``n`` distinct posts with ``term`` as a whole token (ASCII case ignored)."""
-    p = posts_once(spark, data_dir).where(has_token("text", term))
+    p = posts_once(spark, data_dir, ["created_at", "screen_name", "text", "lang"]).where(has_token("text", term))
     if lang is not None:
         p = p.where(F.col("lang") == lang)
     if since_id is not None:
@@ -77,7 +81,7 @@ def search_posts(
 
 def client_share(spark: SparkSession, data_dir: str, more_than: int = 10) -> DataFrame:
     """Posts per posting application, and its percent of all posts with a known client."""
-    c = posts_once(spark, data_dir).select(client_name("source").alias("client")).where(F.col("client").isNotNull())
+    c = posts_once(spark, data_dir, ["source"]).select(client_name("source").alias("client")).where(F.col("client").isNotNull())
     counts = R.count_by(c, ["client"])
     # The window runs over the per-client counts, one row per application.
     shares = counts.withColumn("share", F.col("n") * 100.0 / F.sum("n").over(Window.partitionBy(F.lit(0))))
@@ -86,7 +90,7 @@ def client_share(spark: SparkSession, data_dir: str, more_than: int = 10) -> Dat
 
 def user_timelines(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The latest ``n`` posts of every author."""
-    p = posts_once(spark, data_dir).where(F.col("screen_name").isNotNull())
+    p = posts_once(spark, data_dir, ["screen_name", "created_at", "text"]).where(F.col("screen_name").isNotNull())
     top = R.user_timelines(p, "screen_name", n)
     return top.select("screen_name", F.col("rank").cast("int"), "id", "created_at", "text")
 
