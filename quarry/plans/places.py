@@ -164,3 +164,44 @@ d AS (SELECT p.place_id, t.place_id AS trend_place_id,
 SELECT place_id, trend_place_id, km FROM d
 QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY round(km, 6), trend_place_id) = 1
 """
+
+_TOKEN_MATCH_SQL = (
+    "list_contains(string_split_regex(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), "
+    "'[ \\t\\n\\r\\f]+'), '#lumenfest')"
+)
+
+REACTION_BY_PLACE_SQL = f"""
+WITH authors AS (SELECT DISTINCT screen_name FROM posts WHERE {_TOKEN_MATCH_SQL} AND screen_name IS NOT NULL),
+prof AS (SELECT DISTINCT screen_name, location FROM accounts WHERE screen_name IN (SELECT screen_name FROM authors)),
+g AS (SELECT {_KEY_SQL.format('name')} AS key, place_id, lon, lat FROM places
+      QUALIFY row_number() OVER (PARTITION BY key ORDER BY place_id) = 1),
+coded AS (SELECT g.lon, g.lat FROM prof JOIN g ON {_KEY_SQL.format('prof.location')} = g.key AND g.key <> ''
+          WHERE g.lon IS NOT NULL AND g.lat IS NOT NULL),
+f AS (SELECT lon, lat, count(*) AS freq FROM coded GROUP BY lon, lat),
+b AS (SELECT * FROM f WHERE lon > -130 AND lon < -75 AND lat > 22 AND lat < 50)
+SELECT lon, lat, freq,
+       (freq - min(freq) OVER ()) * 20.0 / nullif(max(freq) OVER () - min(freq) OVER (), 0) AS scaled
+FROM b
+"""
+
+TRENDS_NEAR_SQL = f"""
+WITH once AS (SELECT * FROM posts WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at) = 1),
+g AS (SELECT {_KEY_SQL.format('name')} AS key, place_id, lon, lat FROM places
+      QUALIFY row_number() OVER (PARTITION BY key ORDER BY place_id) = 1),
+home AS (SELECT a.screen_name, arg_min(g.place_id, g.place_id) AS place_id
+         FROM accounts a JOIN g ON {_KEY_SQL.format('a.location')} = g.key AND g.key <> '' GROUP BY a.screen_name),
+homec AS (SELECT h.screen_name, p.place_id, p.lon, p.lat FROM home h JOIN places p USING (place_id)
+          WHERE p.lon IS NOT NULL AND p.lat IS NOT NULL),
+t AS (SELECT place_id, name, lon, lat FROM places WHERE is_trend_location AND lon IS NOT NULL AND lat IS NOT NULL),
+near AS (SELECT h.screen_name, t.place_id AS trend_place_id, t.name AS trend_name FROM homec h, t
+         QUALIFY row_number() OVER (PARTITION BY h.screen_name ORDER BY round(
+           2 * 6371.0 * asin(sqrt(pow(sin((radians(t.lat) - radians(h.lat)) / 2), 2)
+             + cos(radians(h.lat)) * cos(radians(t.lat)) * pow(sin((radians(t.lon) - radians(h.lon)) / 2), 2))), 6),
+           t.place_id) = 1),
+tags AS (SELECT DISTINCT id, screen_name, unnest(list_transform(regexp_extract_all(text, '#[A-Za-z0-9_]+'),
+           lambda x: translate(x, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))) AS hashtag FROM once),
+c AS (SELECT n.trend_place_id, n.trend_name, tags.hashtag, count(DISTINCT tags.id) AS posts
+      FROM tags JOIN near n USING (screen_name) GROUP BY 1, 2, 3)
+SELECT trend_place_id, trend_name, CAST(rank AS INTEGER) AS rank, hashtag, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY trend_place_id ORDER BY posts DESC, hashtag) AS rank FROM c) WHERE rank <= 10
+"""
