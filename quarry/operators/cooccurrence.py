@@ -171,7 +171,10 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    return df.repartition(parts, *keys)
+    # Partitioning by a hash of the keys (not the keys themselves) keeps Spark from
+    # treating this as the same partitioning the line grouping already produced and
+    # dropping it, which would leave that grouping's merged partitions in place.
+    return df.repartition(parts, F.xxhash64(*keys))
 
 
 def _lemma_pair_rows(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
