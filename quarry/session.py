@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import os
+import shutil
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,25 +58,19 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files`` would).
 
-    Operators that run pandas code inside tasks call this first.  The package
-    is zipped once per application into the shared folder and added with
-    ``addPyFile``; a worker that can already import it is unaffected.
+    Operators that run Python code inside tasks call this first.  The package is
+    zipped once per application into a temporary folder of the driver, and Spark
+    serves the archive to the executors, so no shared path is involved.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = work_path(spark, "package")
-    os.makedirs(target.removeprefix("file:"), exist_ok=True)
-    archive = os.path.join(target.removeprefix("file:"), "quarry.zip")
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="quarry-package-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    archive = os.path.join(folder, "quarry.zip")
     with zipfile.ZipFile(archive, "w") as z:
-        for base, _, files in os.walk(root):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+        for f in sorted(package.rglob("*.py")):
+            z.write(f, f.relative_to(package.parent))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
