@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, private_data, quality, token_counts
+from quarry.llm import decontaminate, line_dedup, packing, private_data, quality, similar_documents, token_counts
 from quarry.llm.vocabulary import read_vocabulary
 from quarry.session import table
 
@@ -41,3 +41,18 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts about every document and whether the quality rules keep it."""
     return quality.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has in the same order."""
+    return line_dedup.remove_shared_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the item and how much of it is there."""
+    return decontaminate.find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_documents.group_similar(table(spark, data_dir, "documents"), words=3, percent=90)
