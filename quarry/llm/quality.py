@@ -126,16 +126,21 @@ def safe_cutoffs(scored: DataFrame, labels: DataFrame, max_false_rejection: floa
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_false_rejection: float = 0.05, delta: float = 0.05
+    docs: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    max_false_rejection: float = 0.05,
+    delta: float = 0.05,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """``doc_id``, the counts of ``text_statistics``, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in repeated windows.  ``kept``: neither
     that nor beyond a cutoff.  Null strata form one stratum.  Repeated rows are judged each for itself.  Without
-    labels no cutoff passes, and the base rules decide alone.
+    labels no cutoff passes, and the base rules decide alone.  Columns named in ``carry`` come along.
     """
     n_words, repeats = F.col("n_words"), F.col("n_repeat_words")
-    counted = text_statistics(docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "text")).drop("text")
+    counted = text_statistics(docs.select("doc_id", *carry, F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "text")).drop("text")
     scored = materialize(rule_scores(counted))
     cutoffs = safe_cutoffs(scored, labels, max_false_rejection, delta)
     by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
@@ -144,6 +149,6 @@ def judge_quality(
         "base_failed", (n_words < 50) | (100 * repeats > 50 * n_words)
     )
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "doc_id", *carry, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~F.coalesce(beyond, F.lit(False))).alias("kept"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, line_dedup, packing, private_data, quality, similar_documents, token_counts
+from quarry.llm import decontaminate, line_dedup, packing, private_data, quality, repeated_bytes, repeated_words, similar_documents, token_counts
 from quarry.llm.vocabulary import read_vocabulary
 from quarry.session import table
 
@@ -56,3 +56,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents.group_similar(table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without sequences of 50 words that an earlier one has; a digest stands for the rest of the text."""
+    left = repeated_words.remove_repeated_words(table(spark, data_dir, "documents"), size=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without strings of 200 bytes found twice; a digest stands for the rest of the text."""
+    left = repeated_bytes.remove_repeated_bytes(table(spark, data_dir, "documents"), size=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
