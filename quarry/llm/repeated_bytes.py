@@ -61,7 +61,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 200) -> DataFrame:
     empty table gives no rows.
     """
     docs = keyed(docs)
-    runs = repeated_windows(docs, byte_units, lowest_parts(size), size)
+    runs = repeated_windows(docs, byte_units, lowest_parts(size), size, by_range=True)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -50,11 +50,13 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_windows(docs: DataFrame, split: Split, anchors: Anchors, size: int, earlier_only: bool = False) -> DataFrame:
+def repeated_windows(
+    docs: DataFrame, split: Split, anchors: Anchors, size: int, earlier_only: bool = False, by_range: bool = False
+) -> DataFrame:
     """``place, salt, runs``: for each row of ``keyed`` documents, runs ``(start, n)`` of windows that also start elsewhere.
 
     ``earlier_only`` counts only places in documents with a smaller id.  Rows alike in id and text share a key and
-    come once; rows without such a window are left out.
+    come once; rows without such a window are left out.  ``by_range`` sorts single windows by what they begin with.
     """
     ship_package(docs.sparkSession)
 
@@ -130,10 +132,14 @@ def repeated_windows(docs: DataFrame, split: Split, anchors: Anchors, size: int,
         .join(marked.where(F.size("asked") > 0).select(*_KEY, "asked"), _KEY)
         .mapInArrow(windows, "place long, salt int, start int, leading long, window long")
     )
-    # Sampled splitters deal the windows out by their leading units; equal windows stay together and are neighbours once sorted.
+    if by_range:
+        # Sampled splitters deal the windows out by their leading units; equal ones stay together and are neighbours once sorted.
+        single = single.repartitionByRange("leading", "window")
+    else:
+        single = single.withColumn("leading", F.lit(0))
     equal = Window.partitionBy("leading", "window")
     again = F.min("place").over(equal) < F.col("place") if earlier_only else F.count("*").over(equal) > 1
-    single = materialize(single).repartitionByRange("leading", "window").select(*_KEY, "start", again.alias("again")).where("again")
+    single = single.select(*_KEY, "start", again.alias("again")).where("again")
     runs = marked.select(*_KEY, F.explode("runs").alias("run")).union(
         single.select(*_KEY, F.struct("start", F.lit(1).alias("n")).alias("run"))
     )
