@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quarry.llm import arrays
-from quarry.llm.repeated_windows import Units, covered, keyed, repeated_windows
+from quarry.llm.repeated_windows import Units, covered, keyed, repeated_windows, texts_of
 
 
 def byte_units(data: np.ndarray, offsets: np.ndarray) -> Units:
@@ -66,7 +66,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 200) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = batch.column("runs").to_pylist()
-            for row, end, data, offsets in arrays.chunks(batch.column("text")):
+            for row, end, data, offsets in arrays.chunks(texts_of(batch)):
                 rows = []
                 for i in range(end - row):
                     text = data[offsets[i] : offsets[i + 1]]
@@ -80,6 +80,6 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 200) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(runs, ["place", "salt"], "left").select("doc_id", "text", "runs").mapInArrow(
+    return docs.join(runs, ["place", "salt"], "left").select("doc_id", "packed", "runs").mapInArrow(
         remove, f"doc_id {kind}, content binary, n_bytes long, n_removed long, n_spans long"
     )

@@ -44,10 +44,31 @@ _KEY = ["place", "salt"]
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` with a key for joins: the id (null: lowest) and a hash that tells rows of one id apart."""
-    return docs.select(
-        "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("place"), F.hash("text").alias("salt")
-    )
+    """``doc_id``, a key, and the text compressed, since it is shuffled: ``doc_id, place, salt, packed``.
+
+    ``place`` is the id, the lowest number if null.  Only if ids recur does ``salt`` tell their rows apart, by a hash
+    of the text; otherwise it is 0 and takes no room.
+    """
+    ship_package(docs.sparkSession)
+    recur = docs.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    rows = docs.select("doc_id", place.alias("place"), (F.hash("text") if recur else F.lit(0)).alias("salt"), "text")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 3)
+        for batch in batches:
+            texts = [t and len(t).to_bytes(8, "little") + codec.compress(t, asbytes=True) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.binary())], ["doc_id", *_KEY, "packed"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(pack, f"doc_id {kind}, place long, salt int, packed binary")
+
+
+def texts_of(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch of ``keyed`` documents, as bytes."""
+    codec = pa.Codec("zstd")
+    unpack = lambda t: codec.decompress(t[8:], int.from_bytes(t[:8], "little"), asbytes=True)
+    return pa.array([t and unpack(t) for t in batch.column("packed").to_pylist()], pa.binary())
 
 
 def repeated_windows(
@@ -58,12 +79,10 @@ def repeated_windows(
     ``earlier_only`` counts only places in documents with a smaller id.  Rows alike in id and text share a key and
     come once; rows without such a window are left out.  ``by_range`` sorts single windows by what they begin with.
     """
-    ship_package(docs.sparkSession)
-
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place, salt = (batch.column(c).to_numpy() for c in _KEY)
-            for row, _, data, offsets in arrays.chunks(batch.column("text")):
+            for row, _, data, offsets in arrays.chunks(texts_of(batch)):
                 units = split(data, offsets)
                 starts, owner = arrays.window_starts(units.offsets, size)
                 if not len(starts):
@@ -72,16 +91,24 @@ def repeated_windows(
                 first = np.flatnonzero(np.concatenate([[True], (np.diff(number) != 0) | (np.diff(owner) != 0)]))
                 n = np.diff(np.append(first, len(starts)))
                 begin, text = starts[first], owner[first]
+                segment = units.hashes.of(begin, begin + n - 1 + size)
+                # A segment that recurs within its text travels once, with a list of its other places.
+                order = np.lexsort([begin, segment, text])
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(segment[order]) != 0) | (np.diff(text[order]) != 0)
+                head, begin = order[new], (begin - units.offsets[text]).astype(np.int32)
+                others = np.diff(np.append(np.flatnonzero(new), len(order))) - 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(place[row + text]),
-                        pa.array(salt[row + text]),
-                        pa.array((begin - units.offsets[text]).astype(np.int32)),
-                        pa.array(n.astype(np.int32)),
-                        pa.array(arrays.signed(name[first])),
-                        pa.array(arrays.signed(units.hashes.of(begin, begin + n - 1 + size))),
+                        pa.array(place[row + text[head]]),
+                        pa.array(salt[row + text[head]]),
+                        pa.array(begin[head]),
+                        pa.array(n[head].astype(np.int32)),
+                        pa.array(arrays.signed(name[first[head]])),
+                        pa.array(arrays.signed(segment[head])),
+                        pa.ListArray.from_arrays(np.append(0, np.cumsum(others)).astype(np.int32), pa.array(begin[order[~new]])),
                     ],
-                    ["place", "salt", "start", "n", "anchor", "segment"],
+                    ["place", "salt", "start", "n", "anchor", "segment", "also"],
                 )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +117,7 @@ def repeated_windows(
             asked = batch.column("asked")
             lists, fields = np.concatenate([[0], np.cumsum(asked.value_lengths().to_numpy())]), asked.flatten()
             begin, n = (fields.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            for row, end, data, offsets in arrays.chunks(batch.column("text")):
+            for row, end, data, offsets in arrays.chunks(texts_of(batch)):
                 units = split(data, offsets)
                 mine = slice(lists[row], lists[end])
                 text = np.repeat(np.arange(end - row), np.diff(lists[row : end + 1]))
@@ -108,19 +135,21 @@ def repeated_windows(
                     ["place", "salt", "start", "leading", "window"],
                 )
 
-    found = docs.select(*_KEY, "text").mapInArrow(
-        segments, "place long, salt int, start int, n int, anchor long, segment long"
+    found = docs.select(*_KEY, "packed").mapInArrow(
+        segments, "place long, salt int, start int, n int, anchor long, segment long, also array<int>"
     )
     same = Window.partitionBy("anchor", "segment")
     around = Window.partitionBy("anchor")
-    settled = F.min("place").over(same) < F.col("place") if earlier_only else F.count("*").over(same) > 1
+    settled = F.min("place").over(same) < F.col("place") if earlier_only else (F.count("*").over(same) > 1) | (F.size("also") > 0)
     # Of a segment that is settled, one copy still speaks for it where others are compared with it.
     speaks = F.min(F.struct("place", "salt", "start")).over(same) == F.struct("place", "salt", "start")
     marked = (
         found.repartition("anchor")
         .select("*", settled.alias("settled"), speaks.alias("speaks"), F.min("segment").over(around).alias("low"), F.max("segment").over(around).alias("high"))
-        .select(*_KEY, "start", "n", "settled", ((F.col("low") < F.col("high")) & (F.col("speaks") | ~F.col("settled"))).alias("ask"))
+        .withColumn("ask", (F.col("low") < F.col("high")) & (F.col("speaks") | ~F.col("settled")))
         .where("settled OR ask")
+        .select(*_KEY, "n", "settled", "ask", F.posexplode(F.concat(F.array("start"), "also")).alias("copy", "start"))
+        .withColumn("ask", F.col("ask") & ((F.col("copy") == 0) | ~F.col("settled")))
     )
     marked = marked.groupBy(*_KEY).agg(
         F.collect_set(F.when(F.col("settled"), F.struct("start", "n"))).alias("runs"),
@@ -128,7 +157,7 @@ def repeated_windows(
     )
     marked = materialize(marked)
     single = (
-        docs.select(*_KEY, "text")
+        docs.select(*_KEY, "packed")
         .join(marked.where(F.size("asked") > 0).select(*_KEY, "asked"), _KEY)
         .mapInArrow(windows, "place long, salt int, start int, leading long, window long")
     )

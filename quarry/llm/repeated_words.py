@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import arrays
-from quarry.llm.repeated_windows import Units, covered, keyed, repeated_windows
+from quarry.llm.repeated_windows import Units, covered, keyed, repeated_windows, texts_of
 
-ROUNDS = 7
+ROUNDS = 8
 
 
 @dataclass
@@ -120,7 +120,7 @@ def remove_repeated_words(docs: DataFrame, size: int = 50) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = batch.column("runs").to_pylist()
-            for row, end, data, offsets in arrays.chunks(batch.column("text")):
+            for row, end, data, offsets in arrays.chunks(texts_of(batch)):
                 starts, ends, at = arrays.word_spans(data, offsets)
                 texts, gone = [], []
                 for i in range(end - row):
@@ -136,6 +136,6 @@ def remove_repeated_words(docs: DataFrame, size: int = 50) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(runs, ["place", "salt"], "left").select("doc_id", "text", "runs").mapInArrow(
+    return docs.join(runs, ["place", "salt"], "left").select("doc_id", "packed", "runs").mapInArrow(
         remove, f"doc_id {kind}, text string, n_words long, n_removed long"
     )
