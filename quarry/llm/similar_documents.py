@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import arrays
@@ -49,6 +49,12 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
         yield np.split(grams[new], np.searchsorted(owner[new], np.arange(1, len(counts))))
 
 
+def _names(sets: list[np.ndarray]) -> list[pa.Array]:
+    """Two numbers that tell sets apart."""
+    sums = [(s.sum(dtype=np.uint64), arrays.mix(s).sum(dtype=np.uint64)) for s in sets]
+    return [pa.array(arrays.signed(column)) for column in np.array(sums, np.uint64).reshape(-1, 2).T]
+
+
 def _long_lists(lists: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(
         np.cumsum([0, *map(len, lists)]).astype(np.int32), pa.array(arrays.signed(np.concatenate([np.zeros(0, np.uint64), *lists])))
@@ -81,44 +87,46 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     share = min(1.0, 1.5 * (1 - percent / 100))
 
+    limit = np.uint64(int(share * (2**64 - 1)))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.parts(batches):
             sets = [s for part in shingle_sets(batch.column("text"), words) for s in part]
-            empty = np.zeros(1, np.uint64)
-            names = [(s.sum(dtype=np.uint64), arrays.mix(s).sum(dtype=np.uint64)) if len(s) else (0, 0) for s in sets]
-            name = np.array(names, np.uint64).reshape(-1, 2) if names else np.stack([empty, empty], 1)[:0]
-            limit = np.uint64(int(share * (2**64 - 1)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(arrays.signed(name[:, 0])),
-                    pa.array(arrays.signed(name[:, 1])),
-                    _long_lists([s[: np.searchsorted(s, limit, "right")] for s in sets]),
-                ],
-                ["doc_id", "n", "h1", "h2", "sample"],
-            )
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, *_names(sets)], ["doc_id", "n", "h1", "h2"])
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.parts(batches):
+            sets = [s for part in shingle_sets(batch.column("text"), words) for s in part]
+            low = [s[: np.searchsorted(s, limit, "right")] for s in sets]
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in low])
+            grams = pa.array(arrays.signed(np.concatenate([np.zeros(0, np.uint64), *low])))
+            yield pa.RecordBatch.from_arrays([_names(sets)[0].take(pa.array(owner)), grams], ["h1", "gram"])
 
-    described = materialize(docs.mapInArrow(describe, "doc_id long, n long, h1 long, h2 long, sample array<long>"))
+    described = materialize(docs.mapInArrow(describe, "doc_id long, n long, h1 long, h2 long"))
     classes = described.where("n > 0").groupBy("h1", "h2").agg(
-        F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("sample").alias("sample")
+        F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.count("*").alias("copies")
     )
     classes = materialize(classes)
     differ = F.floor(F.col("n") * (100 - percent) / 100)
     sampled = classes.where("rep IS NOT NULL").where((differ > 0) | (F.floor(F.col("n") * 100 / percent) > F.col("n")))
-    grams = sampled.select("h1", F.explode("sample").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("gram")
-    found = grams.join(shared, "gram").groupBy("h1").agg(F.count("*").alias("found"))
+    # Equal sets share a name, so an n-gram under two names occurs in different sets.
+    same = Window.partitionBy("gram")
+    counted = (
+        docs.mapInArrow(sample, "h1 long, gram long")
+        .select("h1", (F.min("h1").over(same) < F.max("h1").over(same)).alias("shared"))
+        .groupBy("h1")
+        .agg(F.count("*").alias("size"), F.count_if("shared").alias("found"))
+    )
     hopeful = (
-        sampled.withColumn("needed", F.size("sample") - differ)
-        .join(found, "h1", "left")
-        .where("needed <= 0 OR found >= needed")
+        sampled.join(counted, "h1", "left")
+        .where(F.coalesce(F.col("found") >= F.col("size") - F.col("copies") * differ, F.lit(True)))
         .select(F.col("rep").alias("doc_id"))
         .distinct()
     )
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.parts(batches):
             sets = [s for part in shingle_sets(batch.column("text"), words) for s in part]
             buckets = [np.bincount((s % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS).astype(np.int32) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -141,8 +149,8 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """``gram, doc (id, n, pos, buckets)`` for the n-grams in each document's prefix that occur elsewhere too."""
     grams = sets.select("id", F.explode("grams").alias("gram"))
-    common = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
-    ordered = grams.join(common, "gram").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("common"))
+    common = grams.withColumn("df", F.count("*").over(Window.partitionBy("gram"))).where("df > 1")
+    ordered = common.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("common"))
     n = F.size("grams").cast("long")
     # N-grams of one document alone are the rarest: they fill the first places and match nothing.
     alone = n - F.size("common")
