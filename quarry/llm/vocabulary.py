@@ -61,9 +61,26 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_str(content.decode())
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _learn(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self._tokenizer.encode_batch(pieces, add_special_tokens=False)):
+        """Words of letters alone are encoded a thousand at a time and told apart by the tokens that end a word."""
+        rest = [p for p in pieces if not p.isalpha()]
+        letters = [p for p in pieces if p.isalpha()]
+        for at in range(0, len(letters), 1000):
+            words = letters[at : at + 1000]
+            ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+            ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
+            if len(ends) == len(words) and ends[-1] == 4 * len(ids):
+                data, start = ids.tobytes(), 0
+                for word, end in zip(words, ends.tolist()):
+                    self._known[word] = data[start:end]
+                    start = end
+            else:
+                rest += words
+        for piece, found in zip(rest, self._tokenizer.encode_batch(rest, add_special_tokens=False)):
             self._known[piece] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
