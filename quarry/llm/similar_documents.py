@@ -27,7 +27,7 @@ from quarry.llm.components import connected_components
 from quarry.session import materialize, ship_package
 
 BUCKETS = 16
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 5
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
@@ -189,6 +189,8 @@ def _linked_pairs(sets: DataFrame, postings: DataFrame, percent: int) -> DataFra
         )
         mixed = open_.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("gram")
         open_ = materialize(open_.join(mixed, "gram"))
+        if open_.isEmpty():
+            return edges
     return edges
 
 
