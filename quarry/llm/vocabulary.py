@@ -90,7 +90,7 @@ class PieceEncoder:
         split = [t.split() for t in texts]
         new = {piece for pieces in split for piece in pieces if piece not in known}
         # A letter is never joined with a full stop or comma after it, and ASCII case makes no difference.
-        stems = {p: (p[:-1] if p[-1] in ".," and p[-2:-1].isalpha() else p) for p in new}
+        stems = {p: (p[:-1] if p[-1] in ".," and p[-2:-1].lower().isalpha() else p) for p in new}
         stems = {p: (s.lower() if s.isascii() else s) for p, s in stems.items()}
         self._learn(list({*stems.values(), ".", ","} - known.keys()))
         for piece, stem in stems.items():
