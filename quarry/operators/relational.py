@@ -125,7 +125,10 @@ def value_counts(df: DataFrame, cols: list[str], more_than: int = 0, name: str =
 
 
 def crosstab(df: DataFrame, row: str, col: str, wide: bool = False) -> DataFrame:
-    """Two-way counts including zero cells; rows with a missing value left out.
+    """Two-way counts including zero cells; rows with a missing value are not counted.
+
+    Levels are the distinct values of each whole column, so a level that occurs
+    only beside a missing value has zero cells.
 
     Counts are aggregated first.  The column levels (as many as the table has
     columns) are read back and every row level is expanded over them, so the
@@ -134,8 +137,8 @@ def crosstab(df: DataFrame, row: str, col: str, wide: bool = False) -> DataFrame
     clean = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).select(row, col)
     counts = clean.groupBy(row, col).agg(F.count(F.lit(1)).alias("n"))
     col_type = dict(counts.dtypes)[col]
-    levels = sorted(r[0] for r in counts.select(col).distinct().collect())
-    grid = counts.select(row).distinct().select(
+    levels = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+    grid = df.select(row).where(F.col(row).isNotNull()).distinct().select(
         row, F.explode(F.array(*[F.lit(v).cast(col_type) for v in levels]).cast(f"array<{col_type}>")).alias(col)
     )
     full = grid.join(counts, [row, col], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))

@@ -69,5 +69,9 @@ def frequent_items(items: DataFrame, item: str, support: float, error: float) ->
 
 
 def distinct_estimate(col: str, max_relative_error: float):
-    """HyperLogLog++ distinct count whose 3-sigma error stays within ``max_relative_error``."""
-    return F.approx_count_distinct(col, rsd=max_relative_error / 3.0)
+    """HyperLogLog distinct count whose 3-sigma error stays well within ``max_relative_error``.
+
+    Small groups are counted exactly, so a few colliding hashes can't exceed the error there.
+    """
+    registers = math.ceil(2 * math.log2(2 * 3 * 1.04 / max_relative_error))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, min(21, registers)))

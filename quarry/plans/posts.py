@@ -83,8 +83,8 @@ def client_share(spark: SparkSession, data_dir: str, more_than: int = 10) -> Dat
     """Posts per posting application, and its percent of all posts with a known client."""
     c = posts_once(spark, data_dir, ["source"]).select(client_name("source").alias("client")).where(F.col("client").isNotNull())
     counts = R.count_by(c, ["client"])
-    # The window runs over the per-client counts, one row per application.
-    shares = counts.withColumn("share", F.col("n") * 100.0 / F.sum("n").over(Window.partitionBy(F.lit(0))))
+    total = counts.agg(F.sum("n").alias("total"))
+    shares = counts.crossJoin(F.broadcast(total)).withColumn("share", F.col("n") * 100.0 / F.col("total"))
     return shares.where(F.col("n") > more_than).select("client", "n", "share")
 
 

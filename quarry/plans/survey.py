@@ -57,7 +57,7 @@ def party_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
         "race",
         "party",
         "n",
-        F.bround(F.col("n") * 100.0 / F.sum("n").over(w), 1).alias("share"),
+        F.bround(F.try_divide(F.col("n") * 100.0, F.sum("n").over(w)), 1).alias("share"),
         ((F.col("n") == F.max("n").over(w)) & (F.max("n").over(w) > 0)).alias("is_plurality"),
     )
 
@@ -152,9 +152,10 @@ PARTY_BY_RACE_SQL = """
 WITH c AS (SELECT race, party, count(*) AS n FROM survey_responses
            WHERE race IS NOT NULL AND party IS NOT NULL GROUP BY race, party),
      g AS (SELECT r.race, p.party, coalesce(c.n, 0) AS n
-           FROM (SELECT DISTINCT race FROM c) r CROSS JOIN (SELECT DISTINCT party FROM c) p
+           FROM (SELECT DISTINCT race FROM survey_responses WHERE race IS NOT NULL) r
+           CROSS JOIN (SELECT DISTINCT party FROM survey_responses WHERE party IS NOT NULL) p
            LEFT JOIN c ON c.race = r.race AND c.party = p.party)
-SELECT race, party, n, round_even(n * 100.0 / sum(n) OVER (PARTITION BY race), 1) AS share,
+SELECT race, party, n, round_even(n * 100.0 / nullif(sum(n) OVER (PARTITION BY race), 0), 1) AS share,
        n = max(n) OVER (PARTITION BY race) AND max(n) OVER (PARTITION BY race) > 0 AS is_plurality
 FROM g
 """

@@ -48,6 +48,8 @@ def write_csv(df: DataFrame, path: str, row_id: str | None = None, mode: str = "
         .option("header", True)
         .option("nullValue", "NA")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -82,12 +84,12 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, flatten: bool = True)
 def write_keyed_text(df: DataFrame, path: str, keys: list[str], value: str, mode: str = "error") -> str:
     """Part files of ``key1 key2<TAB>value`` lines, sorted by key within each file.
 
-    Array values are written space-separated.
+    Array values are written as tags, ``<a> <b>``, since locations may hold spaces but never a ``>``.
     """
     v = F.col(value)
     vt = dict(df.dtypes)[value]
     if vt.startswith("array"):
-        v = F.array_join(v, " ")
+        v = F.array_join(F.transform(v, lambda x: F.concat(F.lit("<"), x.cast("string"), F.lit(">"))), " ")
     line = F.concat(F.concat_ws(" ", *[F.col(k).cast("string") for k in keys]), F.lit("\t"), v.cast("string"))
     df.select(*keys, line.alias("value")).sortWithinPartitions(*keys).select("value").write.mode(mode).text(path)
     return path

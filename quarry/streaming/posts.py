@@ -49,7 +49,9 @@ def collect_incrementally(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = first_seen(batch.select(*ARCHIVE_COLUMNS))
         if _exists(spark, archive_dir):
-            seen = spark.read.parquet(archive_dir).where(F.col("batch_id") < batch_id).select("id")
+            # A crash may leave the folder without data, so its columns are stated.
+            archived = spark.read.schema(rows.schema.add("batch_id", "long")).parquet(archive_dir)
+            seen = archived.where(F.col("batch_id") < batch_id).select("id")
             rows = rows.join(seen, "id", "left_anti")
         rows.write.mode("overwrite").parquet(f"{archive_dir}/batch_id={batch_id}")
 
