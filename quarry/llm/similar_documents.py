@@ -9,8 +9,9 @@
 4. What remains is verified once for each pair, on the whole sets.
 
 A prefix n-gram that thousands share would give millions of pairs.  So first each of its documents is
-compared with one pivot alone.  Documents found to be connected need no comparison with each other; all
-pairs are formed only across components, until nothing is left.  The result is exact.
+compared with the most central one alone.  Documents found to be connected need no comparison with each
+other; then pairs are formed across groups, only where both sizes and positions allow a link.  The result
+is exact.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from quarry.llm.components import connected_components
 from quarry.session import materialize, ship_package
 
 BUCKETS = 16
-PIVOT_ROUNDS = 5
+#: Ratio of the largest to the smallest size in a band of document sizes.
+SIZE_BAND = 1.02
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
@@ -163,38 +165,49 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def _linked_pairs(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """Enough links ``a, b`` to connect whatever is connected."""
-    edges = None
-    open_ = postings.withColumn("group", F.col("doc.id"))
-    for turn in range(PIVOT_ROUNDS + 1):
-        if turn < PIVOT_ROUNDS:
-            # The same document tends to be the pivot of all n-grams that a group shares.
-            pivot = F.min_by("doc", F.xxhash64("doc.id", F.lit(turn))).alias("other")
-            group = F.min_by("group", F.xxhash64("doc.id", F.lit(turn))).alias("other_group")
-            candidates = open_.join(open_.groupBy("gram").agg(pivot, group), "gram").where("group <> other_group")
-        else:
-            other = open_.select("gram", F.col("doc").alias("other"), F.col("group").alias("other_group"))
-            candidates = open_.join(other, "gram").where("group < other_group")
-        pairs = (
-            candidates.where(_may_link("doc", "other", percent))
-            .select(F.least("doc.id", "other.id").alias("a"), F.greatest("doc.id", "other.id").alias("b"))
-            .distinct()
-        )
-        found = materialize(_verified(pairs, sets, percent))
-        edges = found if edges is None else edges.union(found)
-        if turn == PIVOT_ROUNDS:
-            return edges
-        groups = connected_components(edges)
-        open_ = postings.join(groups, F.col("doc.id") == F.col("node"), "left").select(
-            "gram", "doc", F.coalesce("component", "doc.id").alias("group")
-        )
-        mixed = open_.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("gram")
-        open_ = materialize(open_.join(mixed, "gram"))
-        if open_.isEmpty():
-            return edges
-    return edges
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    # Where a shared n-gram is nearly the first of a document's order, the document has little of its own: it is central.
+    central = F.min_by("doc", F.struct("doc.pos", F.xxhash64("doc.id"))).alias("other")
+    stars = postings.join(postings.groupBy("gram").agg(central), "gram").where("doc.id <> other.id")
+    groups = materialize(connected_components(materialize(_verified(stars, sets, percent))))
+    grouped = postings.join(groups, F.col("doc.id") == F.col("node"), "left").select(
+        "gram", "doc", F.coalesce("component", "doc.id").alias("group")
+    )
+    main = (
+        grouped.groupBy("gram", "group").count()
+        .groupBy("gram").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1")
+    )
+    across = _verified(_across_groups(grouped.join(main.drop("groups"), "gram"), percent), sets, percent)
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across)
+
+
+def _across_groups(postings: DataFrame, percent: int) -> DataFrame:
+    """``doc, other`` for postings of one n-gram in different groups whose sizes and positions allow a link.
+
+    A posting bounds the size of a partner.  So the smaller document asks for every band of sizes its partner may
+    have, the larger one likewise, and they meet only where both agree.  Members of an n-gram's main group don't
+    meet each other at all.
+    """
+    n = F.col("doc.n")
+    most = F.floor((n - F.col("doc.pos")) * (100 + percent) / percent) - n
+    band = lambda size: F.floor(F.log(size) / F.log(F.lit(SIZE_BAND))).cast("int")
+    bands = lambda low, high: F.explode(F.when(low <= high, F.sequence(band(low), band(high))))
+    is_main = F.col("group") == F.col("main")
+    small = postings.select("gram", "doc", "group", is_main.alias("meets_rest"), band(n).alias("low"), bands(n, most).alias("high"))
+    large = postings.select(
+        "gram", F.col("doc").alias("other"), F.col("group").alias("other_group"), is_main.alias("other_main"), band(n).alias("high"),
+        bands(F.greatest(F.ceil(n * percent / 100), F.lit(1)), F.least(most, n)).alias("low"),
+    ).select("*", F.explode(F.when(F.col("other_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("meets_rest"))
+    return small.join(large, ["gram", "low", "high", "meets_rest"]).where("group <> other_group")
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of ``candidates`` (``doc, other``) that link, each compared once on its whole sets."""
+    pairs = (
+        candidates.where(_may_link("doc", "other", percent))
+        .select(F.least("doc.id", "other.id").alias("a"), F.greatest("doc.id", "other.id").alias("b"))
+        .distinct()
+    )
     side = lambda name: sets.select(F.col("id").alias(name), F.col("grams").alias(f"{name}_grams"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
