@@ -153,12 +153,13 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     grams = sets.select("id", F.explode("grams").alias("gram"))
     common = grams.withColumn("df", F.count("*").over(Window.partitionBy("gram"))).where("df > 1")
     ordered = common.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("common"))
-    n = F.size("grams").cast("long")
+    # Sizes are taken before the join, so that it moves no sets.
+    sizes, n = sets.select("id", F.size("grams").cast("long").alias("n"), "buckets"), F.col("n")
     # N-grams of one document alone are the rarest: they fill the first places and match nothing.
     alone = n - F.size("common")
     prefix = n - F.ceil(n * percent / 100) + 1 - alone
-    placed = sets.join(ordered, "id").where(prefix > 0).select(
-        "id", n.alias("n"), "buckets", alone.alias("alone"), F.posexplode(F.slice("common", F.lit(1), prefix.cast("int"))).alias("at", "c")
+    placed = sizes.join(ordered, "id").where(prefix > 0).select(
+        "id", "n", "buckets", alone.alias("alone"), F.posexplode(F.slice("common", F.lit(1), prefix.cast("int"))).alias("at", "c")
     )
     return placed.select(F.col("c.gram").alias("gram"), F.struct("id", "n", (F.col("alone") + F.col("at")).alias("pos"), "buckets").alias("doc"))
 
