@@ -4,6 +4,8 @@ summaries, outlier trimming, least-squares fits and k-means clustering.
 
 from __future__ import annotations
 
+from math import isnan
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -245,9 +247,8 @@ def trimmed_elbow(
     trim = R.top_n_per_column(a, list(cols), "applicant_id", n)
     kept = R.rows_without_ids(a, trim, "applicant_id")
     curve = KM.elbow(kept, FEATURES, ks=ks, trials=trials, seed=seed)
-    return spark.createDataFrame(curve.astype({"k": "int32", "trials": "int64"})).select(
-        F.col("k").cast("int"), "mean_tot_withinss", F.col("trials").cast("long")
-    )
+    rows = [(int(r.k), None if isnan(r.mean_tot_withinss) else float(r.mean_tot_withinss), int(r.trials)) for r in curve.itertuples()]
+    return spark.createDataFrame(rows, "k int, mean_tot_withinss double, trials long")
 
 
 

@@ -7,6 +7,8 @@ shift them.
 
 from __future__ import annotations
 
+from math import isnan
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,14 +137,13 @@ def segment_respondents(spark: SparkSession, data_dir: str, k: int = 5, seed: in
 def survey_elbow_curve(spark: SparkSession, data_dir: str, ks=tuple(range(2, 21)), trials: int = 100, seed: int = 11) -> DataFrame:
     """Mean total within-cluster sum of squares per k over repeated random starts.
 
-    A k above the number of distinct answer vectors has no valid start and is left out.
+    A k above the number of distinct answer vectors has no valid start: its mean is null and its trials are 0.
     """
     from quarry.operators import kmeans as KM
 
     curve = KM.elbow(_yes_no_points(spark, data_dir), YES_NO, ks=ks, trials=trials, seed=seed)
-    return spark.createDataFrame(curve.astype({"k": "int32", "trials": "int64"})).select(
-        F.col("k").cast("int"), "mean_tot_withinss", F.col("trials").cast("long")
-    )
+    rows = [(int(r.k), None if isnan(r.mean_tot_withinss) else float(r.mean_tot_withinss), int(r.trials)) for r in curve.itertuples()]
+    return spark.createDataFrame(rows, "k int, mean_tot_withinss double, trials long")
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -95,6 +95,30 @@ def test_kmeans_refuses_too_few_distinct_points(spark):
         KM.kmeans(df, ["a", "b"], 3)
 
 
+def test_kmeans_takes_more_centres_than_a_thousand(spark):
+    df = spark.range(1500).selectExpr("CAST(id AS DOUBLE) AS a", "CAST(id % 7 AS DOUBLE) AS b")
+    centres = KM.kmeans(df, ["a", "b"], 1500)
+    assert len(np.unique(centres, axis=0)) == 1500
+
+
+def test_kmeans_runs_past_a_hundred_passes(spark):
+    # Centres that start at one end of an even line drift apart slowly.
+    points = KM.weighted_points(spark.range(400).selectExpr("CAST(id AS DOUBLE) AS a"), ["a"])
+    starts = [np.arange(10.0).reshape(-1, 1)]
+    centres, costs, passes = KM.lloyd(points.coalesce(1).checkpoint(), 1, starts)
+    x, c = np.arange(400.0), np.sort(centres[0][:, 0])
+    nearest = np.abs(x[:, None] - c[None, :]).argmin(axis=1)
+    assert passes > 100
+    assert np.allclose([x[nearest == j].mean() for j in range(10)], c)
+    assert costs[0] > 0
+
+
+def test_trimmed_elbow_keeps_every_k(spark, medium):
+    curve = credit.trimmed_elbow(spark, medium, ks=(2, 5, 10**6), trials=3).orderBy("k").collect()
+    assert [(r["k"], r["trials"]) for r in curve] == [(2, 3), (5, 3), (10**6, 0)]
+    assert curve[0]["mean_tot_withinss"] > curve[1]["mean_tot_withinss"] and curve[2]["mean_tot_withinss"] is None
+
+
 def test_segments_cover_clean_rows(spark, medium):
     seg = survey.segment_respondents(spark, medium).collect()
     assert sorted(r["cluster"] for r in seg) == [0, 1, 2, 3, 4]
