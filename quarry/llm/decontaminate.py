@@ -1,10 +1,10 @@
 """Find training documents that contain benchmark items, copied or edited.
 
-Seeds are short word n-grams of the items.  They are counted over the whole corpus, and each item keeps its
-rarer half: a leak repeated in many documents makes all of an item's n-grams more frequent, so its rarest
-stay seeds, while n-grams of common words drop out.  Where a seed occurs, the passage around it is aligned
-with the item by Smith-Waterman over words.  The score is the share of the best possible, so it tells how
-much of the item is there, in order, despite edits.
+Seeds are short word n-grams of the items, all of them: edits can break any, and which ones a copy keeps
+can't be told from how often they occur.  Where a seed occurs, the passage around it is aligned with the item
+by Smith-Waterman over words.  The score is the share of the best possible, so it tells how much of the item
+is there, in order, despite edits.  A score can't exceed the share of the item's words that the passage has,
+so chance hits of common n-grams are settled by that share, without an alignment.
 
 Items are held in memory in blocks of bounded size, and every block is compared with all documents.
 """
@@ -69,16 +69,6 @@ class Items:
         found = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == grams) if len(self.seeds) else low[:0]
         return text[found], starts[found], low[found], np.searchsorted(self.seeds, grams[found], "right")
 
-    def rare(self, counts: dict[int, int]) -> Items:
-        """Only the seeds whose count is at most the median of their item's."""
-        count = np.array([counts.get(int(s), 0) for s in arrays.signed(self.seeds)], float)
-        keep = np.zeros(len(count), bool)
-        by_owner = np.argsort(self.owner, kind="stable")
-        for group in np.split(by_owner, np.flatnonzero(np.diff(self.owner[by_owner])) + 1):
-            if len(group):
-                keep[group] = count[group] <= np.median(count[group])
-        return Items(self.ids, self.words, self.offsets, self.seeds[keep], self.owner[keep], self.place[keep])
-
 
 def align(passage: np.ndarray, item: np.ndarray) -> float:
     """The score of the best local alignment, as a share of the item's own.
@@ -120,24 +110,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
 
 def _search(docs: DataFrame, block: Items, min_score: float, schema: str) -> DataFrame:
-    context = docs.sparkSession.sparkContext
-    all_seeds = context.broadcast(block)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(all_seeds.value.seeds) + 1, np.int64)
-        for batch in batches:
-            for _, words, at in hashed_words(batch.column("text")):
-                _, _, low, _ = all_seeds.value.hits(words, at)
-                total += np.bincount(low, minlength=len(total))
-        seen = np.flatnonzero(total)
-        seeds = arrays.signed(all_seeds.value.seeds[seen])
-        yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(total[seen])], ["seed", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    rare = context.broadcast(block.rare({r.seed: r.n for r in counts.collect()}))
+    shared = docs.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = rare.value
+        items = shared.value
         for batch in batches:
             keys, out = batch.column("doc_id"), []
             for row, words, at in hashed_words(batch.column("text")):
@@ -156,7 +132,10 @@ def _search(docs: DataFrame, block: Items, min_score: float, schema: str) -> Dat
                 for a, b in zip(first, [*first[1:], len(text)]):
                     i, o, slack = text[a], owner[a], length[a] // 2
                     passage = words[max(at[i], begin[a] - slack) : min(at[i + 1], begin[b - 1] + length[a] + slack)]
-                    score = align(passage, items.words[items.offsets[o] : items.offsets[o + 1]])
+                    item = items.words[items.offsets[o] : items.offsets[o + 1]]
+                    if np.isin(item, passage).mean() < min_score:
+                        continue
+                    score = align(passage, item)
                     if score >= min_score:
                         out.append((row + i, items.ids[o], score))
             rows, ids, scores = zip(*out) if out else ((), (), ())

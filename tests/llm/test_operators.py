@@ -140,3 +140,18 @@ def test_leaks_are_found_despite_edits(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
     assert decontaminate.find_contamination(docs.where("false"), benchmark).count() == 0
     assert decontaminate.find_contamination(docs, benchmark.where("false")).count() == 0
+
+
+def test_edited_leaks_are_found_beside_exact_ones(spark):
+    # Random words; in the edited copies every fifth one is another.
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    items = [[word() for _ in range(30)] for _ in range(2)]
+    filler = lambda: [word() for _ in range(80)]
+    edited = [[w if i % 5 else word() for i, w in enumerate(item)] for item in items]
+    texts = [[*filler(), *edited[0], *filler()], [*filler(), *edited[1]], [*items[1], *filler()]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontaminate.find_contamination(docs, benchmark).collect()}
+    assert found.keys() == {(0, 0), (1, 1), (2, 1)}
+    assert found[2, 1] == 1 and found[0, 0] == found[1, 1] < 0.8
