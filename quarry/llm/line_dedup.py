@@ -4,7 +4,8 @@ Two documents overlap if they share a telling line, one of several words that ha
 Such a line links each document that has it to the earliest one, so links grow with the lines, not with
 their square, however common a line is.  Each linked pair is aligned with patience diff: lines that occur
 once in both anchor the alignment, and what lies between is aligned the same way.  Aligned common blocks
-are deleted from the later document.  The earliest copy of a line always stays.
+are deleted from the later document.  So are blocks that no alignment in order can hold, as they are moved, or
+repeated in either document.  The earliest copy of a line always stays.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm import arrays
 from quarry.session import materialize, ship_package
 
 
@@ -61,19 +64,42 @@ def patience_diff(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def passages(lines: np.ndarray, words: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """First line, end and hash of the shortest passages of ``min_words`` words from each line on and up to each line.
+
+    ``lines`` are the line hashes of several texts, which begin at ``offsets``.  Any run of lines with that many
+    words is the union of the passages in it, so texts that share the run share those.
+    """
+    at, text = np.arange(len(lines)), np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    total = np.concatenate([[0], np.cumsum(words)])
+    end = np.maximum(np.searchsorted(total, total[:-1] + min_words), at + 1)
+    start = np.minimum(np.searchsorted(total, total[1:] - min_words, "right") - 1, at)
+    down, up = end <= offsets[text + 1], (start >= offsets[text]) & (start < at)
+    start, end = np.concatenate([at[down], start[up]]), np.concatenate([end[down], at[up] + 1])
+    return start, end, arrays.SpanHashes(lines.astype(np.int64).view(np.uint64)).of(start, end)
+
+
 def common_blocks(a: list[int], b: list[int], words: list[int], min_words: int) -> list[int]:
-    """Positions in ``b`` of aligned blocks that hold ``min_words`` words or more."""
-    out: list[int] = []
+    """Positions in ``b`` of blocks that ``a`` has too and that hold ``min_words`` words or more."""
+    out: set[int] = set()
     block: list[int] = []
     last = (-2, -2)
     for i, j in [*patience_diff(a, b), (-9, -9)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
             if sum(words[k] for k in block) >= min_words:
-                out += block
+                out.update(block)
             block = []
         block.append(j)
         last = (i, j)
-    return out
+    if not {x for j, x in enumerate(b) if j not in out}.isdisjoint(a):
+        size = dict(zip(b, words))
+        # Lines that b lacks end a passage, as none that goes on through them is shared.
+        of_a = np.array([size.get(x, min_words) for x in a])
+        _, _, held = passages(np.array(a), of_a, np.array([0, len(a)]), min_words)
+        start, end, found = passages(np.array(b), np.array(words), np.array([0, len(b)]), min_words)
+        shared = np.isin(found, held)
+        out.update(arrays.ranges(start[shared], (end - start)[shared]).tolist())
+    return sorted(out)
 
 
 def remove_shared_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:

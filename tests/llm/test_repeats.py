@@ -117,6 +117,27 @@ def test_patience_diff_aligns_equal_items_in_order():
     assert len(line_dedup.patience_diff([1, 2, 3, 4], [1, 9, 2, 3, 4])) == 4
 
 
+def test_common_blocks_are_found_wherever_they_stand():
+    rng = random.Random(5)
+    size = {rng.getrandbits(63): 2 * n for n in range(6)}
+    for _ in range(500):
+        a, b = (rng.choices(list(size), k=rng.randint(1, 12)) for _ in range(2))
+        words, want = [size[x] for x in b], set()
+        runs = {tuple(a[i:j]) for i in range(len(a)) for j in range(i + 1, len(a) + 1)}
+        for i in range(len(b)):
+            for j in range(i + 1, len(b) + 1):
+                if sum(words[i:j]) >= 8 and tuple(b[i:j]) in runs:
+                    want.update(range(i, j))
+        assert line_dedup.common_blocks(a, b, words, 8) == sorted(want), (a, b)
+
+
+def test_a_line_that_the_first_holder_repeats_leaves_all_later_ones(spark):
+    line = "one two three four five six seven eight nine"
+    texts = [f"a\n{line}\nb\n{line}\nc", f"d\n{line}\ne", f"f\n{line}\ng\n{line}\nh"]
+    got = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(frame(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "d\ne", 2: "f\ng\nh"}
+
+
 def test_span_hashes_depend_on_content_alone():
     values = np.random.default_rng(1).integers(0, 3, 200).astype(np.uint64)
     hashes = arrays.SpanHashes(values)
