@@ -1,11 +1,13 @@
 """Remove text that documents share line by line, by aligning them in pairs.
 
-Two documents overlap if they share a telling line, one of several words that hardly recurs by chance.
-Such a line links each document that has it to the earliest one, so links grow with the lines, not with
-their square, however common a line is.  Each linked pair is aligned with patience diff: lines that occur
-once in both anchor the alignment, and what lies between is aligned the same way.  Aligned common blocks
-are deleted from the later document.  So are blocks that no alignment in order can hold, as they are moved, or
-repeated in either document.  The earliest copy of a line always stays.
+Two documents overlap if they share a telling passage: a line of several words, or as many consecutive lines
+as it takes to have them, so verse, lists and code count too.  It links each document that has it to the
+earliest one, so links grow with the lines, not with their square, however common a passage is.
+
+Each linked pair is aligned with patience diff: lines that occur once in both anchor the alignment, and what
+lies between is aligned the same way.  Aligned common blocks are deleted from the later document.  So are
+blocks that no alignment in order can hold, as they are moved, or repeated in either document.  The earliest
+copy of a line always stays.
 """
 
 from __future__ import annotations
@@ -16,12 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import arrays
 from quarry.session import materialize, ship_package
 
+#: Two characters of a script written without spaces (Thai to Burmese, Khmer, Kana, Han), which count as a word.
+UNSPACED = "[\\x{E00}-\\x{109F}\\x{1780}-\\x{17FF}\\x{3040}-\\x{30FF}\\x{3400}-\\x{9FFF}\\x{20000}-\\x{3FFFF}]{2}"
+
 
 def patience_diff(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Aligned pairs of positions with equal items, increasing in both."""
@@ -105,29 +111,43 @@ def common_blocks(a: list[int], b: list[int], words: list[int], min_words: int)
 def remove_shared_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """Every row and column of ``docs``, with shared lines taken out of ``text``, and ``n_lines``, ``n_removed``.
 
-    ``min_words`` is the size of a telling line and of the smallest block that is deleted.  Lines are compared
-    without outer spaces.  The earlier document has the smaller ``doc_id`` (null first); rows that share a
-    ``doc_id`` go by a hash of their text, and of equal rows the copies stay alike.  A null text stays null and has no
-    lines; an empty table stays empty.  Columns named ``n_lines`` or ``n_removed`` are replaced.
+    ``min_words`` is the size of a telling passage and of the smallest block that is deleted; where a script has no
+    spaces, two characters count as a word.  Lines are compared without outer spaces.  The earlier document has the
+    smaller ``doc_id`` (null first); rows that share a ``doc_id`` go by a hash of their text, and of equal rows the
+    copies stay alike.  A null text stays null and has no lines; an empty table stays empty.  Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     ship_package(docs.sparkSession)
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     split = F.split("text", "\n")
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # Only texts with characters beyond ASCII can have such scripts.
+    spaced = F.when(F.octet_length("text") > F.length("text"), F.regexp_replace("text", UNSPACED, "$0 ")).otherwise(F.col("text"))
     lines = materialize(
         docs.where("text IS NOT NULL").select(
             key.alias("key"),
             F.transform(split, lambda x: F.xxhash64(F.btrim(x))).alias("hashes"),
-            F.transform(split, lambda x: F.size(F.filter(F.split(x, "\\s+"), lambda w: w != ""))).alias("words"),
+            F.transform(F.split(spaced, "\n"), lambda x: F.size(F.filter(F.split(x, "\\s+"), lambda w: w != ""))).alias("words"),
         ).dropDuplicates(["key"])
     )
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.parts(batches):
+            hashes, words = (batch.column(c).flatten().to_numpy() for c in ("hashes", "words"))
+            offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("hashes")).to_numpy())])
+            start, _, found = passages(hashes, words, offsets, min_words)
+            text = pa.array(np.searchsorted(offsets, start, "right") - 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(text), batch.column("hash").take(text), pa.array(arrays.signed(found))], ["id", "hash", "passage"]
+            )
+
     telling = (
-        lines.select("key", F.explode(F.arrays_zip("hashes", "words")).alias("line"))
-        .where(F.col("line.words") >= min_words)
-        .select("key", F.col("line.hashes").alias("line"))
+        lines.select("key.id", "key.hash", "hashes", "words")
+        .mapInArrow(tell, f"id {kind}, hash long, passage long")
+        .select(F.struct("id", "hash").alias("key"), "passage")
     )
-    earliest = telling.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
-    pairs = telling.join(earliest, "line").where("first < key").select("first", "key").distinct()
+    earliest = telling.groupBy("passage").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
+    pairs = telling.join(earliest, "passage").where("first < key").select("first", "key").distinct()
     both = pairs.join(lines.select(F.col("key").alias("first"), F.col("hashes").alias("a")), "first").join(lines, "key")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +158,6 @@ def remove_shared_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
                 [batch.column("id"), batch.column("hash"), pa.array(blocks, pa.list_(pa.int32()))], ["id", "hash", "gone"]
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     gone = (
         both.select("key.id", "key.hash", "a", "hashes", "words")
         .mapInArrow(align, f"id {kind}, hash long, gone array<int>")

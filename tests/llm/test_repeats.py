@@ -138,6 +138,14 @@ def test_a_line_that_the_first_holder_repeats_leaves_all_later_ones(spark):
     assert got == {0: texts[0], 1: "d\ne", 2: "f\ng\nh"}
 
 
+def test_copies_of_short_lines_and_unspaced_text_are_removed(spark):
+    verse = "\n\n".join(f"line {i} ends\nhere" for i in range(9))
+    chinese = "这是为测试编写的一行文字没有空格"
+    texts = [f"top\n{verse}", verse, f"{chinese}\n甲", f"乙\n{chinese}", "line 1 ends\nhere"]
+    got = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(frame(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "", 2: texts[2], 3: "乙", 4: texts[4]}
+
+
 def test_span_hashes_depend_on_content_alone():
     values = np.random.default_rng(1).integers(0, 3, 200).astype(np.uint64)
     hashes = arrays.SpanHashes(values)
