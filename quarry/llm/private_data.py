@@ -3,7 +3,8 @@
 The patterns find e-mail addresses, IP addresses, card numbers and phone numbers.  What a pattern misses
 in one place is often plain from another: the part before an address's ``@`` signs a text further down,
 a number recurs without its ``+``.  So tokens that could identify somebody form a graph for each document.
-Neighbours share a potential, and so do repeated or similar tokens however far apart.  Loopy message
+Neighbours share a potential, and so do repeated or similar tokens however far apart: all mentions of a part
+are linked to one node that stands for it, so each gets the same evidence however many there are.  Loopy message
 passing weighs the evidence over the whole graph; tokens that end up more likely identifying than not are
 added as kind ``id``.
 
@@ -96,7 +97,10 @@ def _features(token: str) -> list[float]:
 
 @dataclass
 class Graph:
-    """The tokens of one document that the field looks at."""
+    """The tokens of one document that the field looks at, and after them a node for each part that recurs.
+
+    ``known`` covers both: a token that a pattern found, and a part of such a token.
+    """
 
     spans: list[tuple[int, int]]
     features: np.ndarray
@@ -108,8 +112,7 @@ class Graph:
 def document_graph(text: str, base: list[tuple[int, int, int]]) -> Graph | None:
     """Candidates are tokens with a digit or an ``@``, and words equal to a part of a pattern's match.
 
-    Repeats are linked in a chain from each occurrence to the next, so links grow with the tokens, not with
-    their square.  None if nothing in the text can be identifying.
+    Each mention of a part is linked to the part's node, so links grow with the tokens, not with their square.  None if nothing in the text can be identifying.
     """
     if not base and not _DIGIT.search(text) and "@" not in text:
         return None
@@ -139,13 +142,13 @@ def document_graph(text: str, base: list[tuple[int, int, int]]) -> Graph | None:
     for a, _, b in base:
         i, j = np.searchsorted(starts, [a, b])
         known[max(0, i - 1 if i and spans[i - 1][1] > a else i) : j] = True
-    seen: dict[str, int] = {}
-    skip = []
+    mentions: dict[str, list[int]] = {}
     for i, (a, b) in enumerate(spans):
         for part in {p.lower() for p in _PARTS.findall(text[a:b].partition("@")[0])}:
-            if part in seen:
-                skip.append((seen[part], i))
-            seen[part] = i
+            mentions.setdefault(part, []).append(i)
+    repeated = [m for m in mentions.values() if len(m) > 1]
+    skip = [(i, node) for node, m in enumerate(repeated, len(spans)) for i in m]
+    known = np.concatenate([known, np.array([known[m].any() for m in repeated], bool)])
     near = [(i, i + 1) for i in range(len(spans) - 1) if spans[i + 1][0] - spans[i][1] <= 2]
     pairs = lambda x: np.array(x, np.int64).reshape(-1, 2)
     return Graph(spans, np.array([_features(text[a:b]) for a, b in spans], float), known, pairs(near), pairs(skip))
@@ -162,13 +165,18 @@ _TOKEN_EDGE = _Edges()
 
 def beliefs(graph: Graph, model: Field, rounds: int = 20) -> np.ndarray:
     """Log-odds that each token is identifying, by loopy sum-product message passing.  Pattern finds are fixed."""
-    own = np.where(graph.known, 20.0, graph.features @ np.array(model.weights))
+    tokens = len(graph.spans)
+    own = np.zeros(len(graph.known))
+    own[:tokens] = graph.features @ np.array(model.weights)
+    own[graph.known] = 20.0
     edges = np.concatenate([graph.chain, graph.skip])
     if not len(edges):
         return own
-    strength = np.concatenate([np.full(len(graph.chain), model.chain), np.full(len(graph.skip), model.skip)])
+    # Two links lead from mention to mention through an open node, so each has the root of the whole pull.
+    skip = np.tanh(model.skip / 2) ** np.where(graph.known[graph.skip[:, 1]], 1, 0.5)
+    pull = np.concatenate([np.full(len(graph.chain), np.tanh(model.chain / 2)), skip])
+    pull = np.concatenate([pull, pull])
     source, target = np.concatenate([edges, edges[:, ::-1]]).T
-    pull = np.tanh(np.concatenate([strength, strength]) / 2)
     message = np.zeros(len(source))
     back = np.concatenate([np.arange(len(edges)) + len(edges), np.arange(len(edges))])
     for _ in range(rounds):
@@ -177,20 +185,20 @@ def beliefs(graph: Graph, model: Field, rounds: int = 20) -> np.ndarray:
         if np.abs(new - message).max() < 1e-3:
             break
         message = 0.5 * message + 0.5 * new
-    return own + np.bincount(target, message, len(own))
+    return (own + np.bincount(target, message, len(own)))[:tokens]
 
 
 def train_field(docs: DataFrame, sample_size: int = 2000) -> Field:
     """Fit the potentials on the ``sample_size`` documents whose ids hash lowest.
 
     Token weights come from a ridge-penalised logistic regression of the patterns' finds.  The strength of a
-    link is the log-odds with which the two tokens of such links agree, never negative.
+    link is the log-odds with which the two ends of such links agree, never negative.
     """
     rows = docs.select("text").where("text IS NOT NULL").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample_size)
     graphs = [g for r in rows.toLocalIterator() if (g := document_graph(r.text, pattern_spans(r.text)))]
     if not graphs:
         return Field((-3.0, *[0.0] * 8), 0.0, 2.0)
-    x, y = np.concatenate([g.features for g in graphs]), np.concatenate([g.known for g in graphs]).astype(float)
+    x, y = np.concatenate([g.features for g in graphs]), np.concatenate([g.known[: len(g.spans)] for g in graphs]).astype(float)
     w, penalty = np.zeros(x.shape[1]), np.eye(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -221,7 +229,7 @@ def find_private_data(docs: DataFrame, model: Field) -> DataFrame:
                 graph = document_graph(text, spans) if text else None
                 # Without a find or a repeat to spread from, the field has nothing to add to the patterns.
                 if graph is not None and len(graph.skip) and graph.known.any():
-                    likely = (beliefs(graph, model) > 0) & ~graph.known
+                    likely = (beliefs(graph, model) > 0) & ~graph.known[: len(graph.spans)]
                     linked = np.isin(np.arange(len(likely)), graph.skip)
                     spans = sorted(spans + [(*graph.spans[i][:1], 4, graph.spans[i][1]) for i in np.flatnonzero(likely & linked)])
                 found.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans])

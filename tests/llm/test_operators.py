@@ -86,6 +86,16 @@ def test_private_data_patterns_and_repeats(spark):
     assert got[2] == got[3] == []
 
 
+def test_every_repeat_of_a_name_is_found(spark, medium):
+    # A name and an address made up for the test.
+    model = private_data.train_field(spark.read.parquet(f"{medium}/documents.parquet"))
+    for repeats in (1, 2, 3, 30):
+        text = "write to smithers@mail.example.com" + " and then Smithers went home" * repeats
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        spans = private_data.find_private_data(docs, model).first().spans
+        assert [text[s.start : s.end] for s in spans if s.kind == "id"] == ["Smithers"] * repeats
+
+
 def test_emails_equal_the_plain_pattern():
     rng = random.Random(6)
     for _ in range(3000):
