@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 
 import numpy as np
 
@@ -16,6 +17,15 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+#: Python takes these for white space, the tokenizers don't.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+_PIECE = re.compile(rf"[\S{SEPARATORS}]+")
+
+
+def split_pieces(text: str) -> list[str]:
+    """The parts of a text between white space as tokenizers know it."""
+    return _PIECE.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file of at most a few MB, from ``folder`` or the folder that TOKENIZER_DIR names."""
@@ -87,7 +97,7 @@ class PieceEncoder:
         known = self._known
         if len(known) > self.LIMIT:
             known.clear()
-        split = [t.split() for t in texts]
+        split = [split_pieces(t) for t in texts]
         new = {piece for pieces in split for piece in pieces if piece not in known}
         # A letter is never joined with a full stop or comma after it, and ASCII case makes no difference.
         stems = {p: (p[:-1] if p[-1] in ".," and p[-2:-1].lower().isalpha() else p) for p in new}

@@ -69,7 +69,7 @@ def test_packed_documents_round_trip(spark, data_root):
 def test_pieces_give_the_tokenizer_s_own_ids():
     vocabulary = read_vocabulary("word_bpe_49k.json")
     rng = random.Random(4)
-    texts = ["".join(rng.choices("aB é'sİ.,!1 \n\x0bß漢", k=40)) for _ in range(300)]
+    texts = ["".join(rng.choices("aB é'sİ.,!1 \n\x0bß漢" + more, k=40)) for more in ("", "\x1c\x1d\x1e\x1f") for _ in range(300)]
     want = [e.ids for e in Tokenizer.from_str(vocabulary.decode()).encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(b, "<u4").tolist() for b in piece_encoder(vocabulary).encode(texts)] == want
 
