@@ -124,27 +124,21 @@ def value_counts(df: DataFrame, cols: list[str], more_than: int = 0, name: str =
     return long.groupBy(name, value).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > more_than)
 
 
-def crosstab(df: DataFrame, row: str, col: str, wide: bool = False) -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str, wide: bool = False, whole_columns: bool = False) -> DataFrame:
     """Two-way counts including zero cells; rows with a missing value are not counted.
 
-    Levels are the distinct values of each whole column, so a level that occurs
-    only beside a missing value has zero cells.
+    Levels are the distinct values of the rows that are counted.  With
+    ``whole_columns`` they are those of each whole column instead, so a level that
+    occurs only beside a missing value has zero cells too.
 
-    Counts are aggregated first.  The column levels (as many as the table has
-    columns) are read back and every row level is expanded over them, so the
-    zero cells need no cartesian join.
+    Counts are aggregated first; only the two small sets of levels are crossed,
+    and that grid is the result's own size.
     """
-    clean = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).select(row, col)
-    counts = clean.groupBy(row, col).agg(F.count(F.lit(1)).alias("n"))
-    col_type = dict(counts.dtypes)[col]
-    levels = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
-    grid = df.select(row).where(F.col(row).isNotNull()).distinct().select(
-        row, F.explode(F.array(*[F.lit(v).cast(col_type) for v in levels]).cast(f"array<{col_type}>")).alias(col)
-    )
-    full = grid.join(counts, [row, col], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
-    if wide:
-        return full.groupBy(row).pivot(col, levels).agg(F.first("n"))
-    return full
+    counts = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(row, col).agg(F.count(F.lit(1)).alias("n"))
+    source = df if whole_columns else counts
+    rows, cols = (source.select(c).where(F.col(c).isNotNull()).distinct() for c in (row, col))
+    full = rows.crossJoin(cols).join(counts, [row, col], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+    return full.groupBy(row).pivot(col).agg(F.first("n")) if wide else full
 
 
 def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -234,9 +228,9 @@ def keep_group_max(df: DataFrame, keys: list[str], col: str, skip_nulls: bool =
 
 
 def share_of_total(df: DataFrame, n: str = "n", within: list[str] = (), digits: int = 0, name: str = "pct") -> DataFrame:
-    """``100 * n / total`` of all rows or of each group, rounded half to even."""
+    """``100 * n / total`` of all rows or of each group, rounded half to even; null where the total is 0."""
     w = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
-    return df.withColumn(name, F.bround(F.col(n) * 100.0 / F.sum(n).over(w), digits))
+    return df.withColumn(name, F.bround(F.try_divide(F.col(n) * 100.0, F.sum(n).over(w)), digits))
 
 
 def minmax_scale(df: DataFrame, cols: list[str], upper: float = 1.0, prefix: str = "s_") -> DataFrame:

@@ -53,7 +53,7 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Party-by-race counts with zero cells, shares within race and the plurality party."""
-    counts = R.crosstab(responses(spark, data_dir), "race", "party")
+    counts = R.crosstab(responses(spark, data_dir), "race", "party", whole_columns=True)
     w = Window.partitionBy("race")
     return counts.select(
         "race",

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import relational as R
 from quarry.operators.positions import with_positions
+from quarry.plans import survey
 
 
 def test_max_of_sums_skips_rows_with_a_null_term(spark):
@@ -53,6 +54,23 @@ def test_crosstab_has_zero_cells(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (None, "c")], "r int, c string")
     got = {(x["r"], x["c"]): x["n"] for x in R.crosstab(df, "r", "c").collect()}
     assert got == {(1, "a"): 1, (1, "b"): 1, (2, "a"): 1, (2, "b"): 0}
+    got = {(x["r"], x["c"]): x["n"] for x in R.crosstab(df, "r", "c", whole_columns=True).collect()}
+    assert got == {(1, "a"): 1, (1, "b"): 1, (1, "c"): 0, (2, "a"): 1, (2, "b"): 0, (2, "c"): 0}
+
+
+def test_share_of_an_empty_total_is_null(spark):
+    df = spark.createDataFrame([("a", 0), ("b", 2)], "k string, n long")
+    assert {r["k"]: r["pct"] for r in R.share_of_total(df, within=["k"]).collect()} == {"a": None, "b": 100.0}
+
+
+def test_levels_beside_a_null_count_for_party_but_not_for_income(spark, tmp_path):
+    # Respondents made up for the test: income 5 and party 4 occur only beside a missing answer.
+    rows = [(1, 1, 1, 1, 1), (2, 2, 2, 1, 2), (3, None, 4, None, 5), (4, 3, None, 2, None)]
+    spark.createDataFrame(rows, "respid long, race int, party int, sex int, inc int").write.parquet(f"{tmp_path}/survey_responses.parquet")
+    income = {(r["sex"], r["inc"]): (r["n"], r["pct"]) for r in survey.income_by_sex(spark, str(tmp_path)).collect()}
+    assert income == {(1, 1): (1, 50.0), (1, 2): (1, 50.0)}
+    party = {(r["race"], r["party"]): r["n"] for r in survey.party_by_race(spark, str(tmp_path)).collect()}
+    assert party == {(r, p): int((r, p) in [(1, 1), (2, 2)]) for r in (1, 2, 3) for p in (1, 2, 4)}
 
 
 def test_top_k_cuts_ties_and_orders_by_id(spark):
