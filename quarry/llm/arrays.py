@@ -87,10 +87,13 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.nda
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the offsets of each text's words among them."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the offsets of each text's words among them.
+
+    ``space`` tells for each byte whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~space[data]
     first = inside[1:] & ~inside[:-1]
     last = inside[:-1] & ~inside[1:]
     cuts = offsets[1:-1]

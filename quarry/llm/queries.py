@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, line_dedup, packing, private_data, quality, repeated_bytes, repeated_words, similar_documents, token_counts
+from quarry.llm import collocations, decontaminate, line_dedup, packing, private_data, quality, repeated_bytes, repeated_words, similar_documents, token_counts
 from quarry.llm.vocabulary import read_vocabulary
 from quarry.session import table
 
@@ -68,3 +68,8 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     """Every document without strings of 200 bytes found twice; a digest stands for the rest of the text."""
     left = repeated_bytes.remove_repeated_bytes(table(spark, data_dir, "documents"), size=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of every language whose words occur together far more often than apart."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents"))
