@@ -212,7 +212,7 @@ def _survivors(docs: DataFrame, sizes: range, threshold: int, known: Filter) ->
         .mapInArrow(summarise, "part int, bits binary")
     )
     bits = known.bits.copy()
-    for s in slices.toLocalIterator():
+    for s in slices.collect():  # as large as the filter, whatever the data
         here = slice(s["part"] * known.slice_bytes, (s["part"] + 1) * known.slice_bytes)
         bits[here] |= np.frombuffer(s["bits"], np.uint8)
     return Filter(known.parts, known.slice_bytes, bits)
