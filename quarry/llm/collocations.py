@@ -5,7 +5,8 @@ Counting every n-gram of a large corpus means moving nearly all of them, though
 1. every task counts its n-grams and sends the counts, packed, to the partition of their hash.  There a
    Misra-Gries summary takes them in: it holds more counters than the partition's mass divided by the
    threshold, so no frequent n-gram can drop out, whatever their order.  The first run does this for single
-   words, the second for longer n-grams, of which only those made of surviving words need to be counted;
+   words, the second for pairs of surviving words, the third for longer n-grams made of surviving pairs.  Hashes
+   are cut to 32 bits within a partition: if two n-grams share one, their joint count only keeps both;
 2. the survivors set bits in a filter of fixed size, and a last run counts exactly those n-grams whose bit is
    set.  A chance hit only adds an n-gram that the threshold then removes.
 
@@ -36,7 +37,7 @@ SEPARATOR = BREAK.copy()
 SEPARATOR[list(b" \t")] = True
 
 #: A task sums up its n-grams each time it holds this many.
-BATCH_GRAMS = 1 << 22
+BATCH_GRAMS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class Filter:
         return ((hashes >> np.uint64(32)) * np.uint64(self.parts)) >> np.uint64(32)
 
     def within(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(8 * self.slice_bytes)
+        """The bit in a slice; the lower half of a hash decides it."""
+        return hashes.astype(np.uint32) % np.uint32(8 * self.slice_bytes)
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         at = self.part(hashes) * np.uint64(8 * self.slice_bytes) + self.within(hashes)
@@ -66,7 +68,7 @@ class Summary:
 
     def __init__(self, capacity: int):
         self.capacity, self.lost = capacity, 0
-        self.items, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.items, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
         self._n = 0
 
@@ -134,27 +136,29 @@ def _groups(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _survivors(docs: DataFrame, sizes: range, threshold: int, known: Filter) -> Filter:
     """Add to ``known`` the n-grams of these sizes that may occur ``threshold`` times.
 
-    For sizes above 1, only n-grams whose words are all known are counted.
+    Above one word, only n-grams are counted whose parts are all known: their words, or above two words their pairs.
     """
-    part_hash = Filter(known.parts, known.slice_bytes, np.zeros(0, np.uint8))
-    prune = known if sizes.start > 1 else None
+    slots = Filter(known.parts, known.slice_bytes, np.zeros(0, np.uint8))  # where bits go; tasks that set them need no others
+    inner = min(sizes.start - 1, 2)
 
     def pack(grams: list[np.ndarray]) -> pa.RecordBatch:
         items, counts = np.unique(np.concatenate(grams), return_counts=True)  # sorted, hence in order of their partitions
-        part = part_hash.part(items).astype(np.int64)
+        part = slots.part(items).astype(np.int64)
         first = np.flatnonzero(np.diff(part, prepend=-1))
         edges = np.append(first, len(items))
         mass = np.add.reduceat(counts, first) if len(first) else counts
-        packed = [items[a:b].tobytes() + counts[a:b].astype(np.uint32).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-        n = len(first)
+        items, counts, n = items.astype(np.uint32), counts.astype(np.uint32), len(first)
+        more = counts > 1
+        spans = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
         # The masses of a partition come first there, so that a summary knows its capacity before its counts.
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(np.tile(part[first], 2).astype(np.int32)),
                 pa.array(np.append(mass, np.zeros(n, np.int64))),
-                pa.array([None] * n + packed, pa.binary()),
+                pa.array([None] * n + [items[s][~more[s]].tobytes() for s in spans], pa.binary()),
+                pa.array([None] * n + [items[s][more[s]].tobytes() + counts[s][more[s]].tobytes() for s in spans], pa.binary()),
             ],
-            ["part", "mass", "counts"],
+            ["part", "mass", "once", "more"],
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,12 +168,15 @@ def _survivors(docs: DataFrame, sizes: range, threshold: int, known: Filter) ->
             for at, end, data, offsets in arrays.chunks(batch.column("text")):
                 words = split_words(data, offsets)
                 own = seeds[at:end]
-                if prune:
-                    unknown = np.append(0, np.cumsum(~prune.holds(words.names(np.arange(len(words.row)), 1, own))))
+                if inner:
+                    unknown = np.zeros(len(words.row) + 1, np.int64)
+                    at_inner = words.grams(inner)
+                    unknown[at_inner + 1] = ~known.holds(words.names(at_inner, inner, own))
+                    unknown = np.cumsum(unknown)
                 for size in sizes:
                     first = words.grams(size)
-                    if prune:
-                        first = first[unknown[first + size] == unknown[first]]
+                    if inner:
+                        first = first[unknown[first + size - inner + 1] == unknown[first]]
                     held.append(words.names(first, size, own))
                     n += len(first)
                 if n >= BATCH_GRAMS:
@@ -184,31 +191,31 @@ def _survivors(docs: DataFrame, sizes: range, threshold: int, known: Filter) ->
         def bits() -> pa.RecordBatch:
             summary.settle()
             found = summary.items[summary.counts + summary.lost >= threshold]
-            marks = np.zeros(8 * part_hash.slice_bytes, np.uint8)
-            marks[part_hash.within(found)] = 1
+            marks = np.zeros(8 * slots.slice_bytes, np.uint8)
+            marks[slots.within(found)] = 1
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())], ["part", "bits"]
             )
 
         for batch in batches:
-            for p, m, counts in zip(*(batch.column(c).to_pylist() for c in ("part", "mass", "counts"))):
+            for p, m, once, more in zip(*(column.to_pylist() for column in batch.columns)):
                 if p != part:
                     if summary:
                         yield bits()
                     part, mass, summary = p, 0, None
-                if counts is None:
+                if once is None:
                     mass += m
                     continue
                 summary = summary or Summary(mass // threshold + 1)
-                n = len(counts) // 12
-                summary.add(np.frombuffer(counts, np.uint64, n), np.frombuffer(counts, np.uint32, n, 8 * n).astype(np.int64))
+                once, (items, counts) = np.frombuffer(once, np.uint32), np.frombuffer(more, np.uint32).reshape(2, -1)
+                summary.add(np.append(once, items), np.append(np.ones(len(once), np.int64), counts))
         if summary:
             yield bits()
 
-    counted = docs.mapInArrow(count, "part int, mass long, counts binary")
+    counted = docs.mapInArrow(count, "part int, mass long, once binary, more binary")
     slices = (
         counted.repartition(max(1, known.parts // 4), "part")
-        .sortWithinPartitions("part", F.col("counts").isNotNull())
+        .sortWithinPartitions("part", F.col("once").isNotNull())
         .mapInArrow(summarise, "part int, bits binary")
     )
     bits = known.bits.copy()
@@ -227,9 +234,10 @@ def count_phrases(docs: DataFrame, max_words: int, threshold: int, filter_bytes:
     ship_package(spark)
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     size = -(-filter_bytes // parts)
-    none = Filter(parts, size, np.zeros(parts * size, np.uint8))
-    words = _survivors(docs, range(1, 2), threshold, none)
-    known = _survivors(docs, range(2, max_words + 1), threshold, words) if max_words > 1 else words
+    known = Filter(parts, size, np.zeros(parts * size, np.uint8))
+    for sizes in (range(1, 2), range(2, 3), range(3, max_words + 1)):
+        if sizes:
+            known = _survivors(docs, sizes, threshold, known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["part_of", "phrase", "size", "f"]
