@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import collocations, decontaminate, line_dedup, packing, private_data, quality, repeated_bytes, repeated_words, similar_documents, token_counts
+from quarry.llm import collocations, decontaminate, line_dedup, packing, private_data, quality, repeated_bytes, repeated_words, similar_documents, token_counts, whitening
 from quarry.llm.vocabulary import read_vocabulary
 from quarry.session import table
 
@@ -73,3 +73,20 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
 def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases of every language whose words occur together far more often than apart."""
     return collocations.mine_collocations(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen main components of every embedding, scaled to unit variance, one row for each."""
+    vectors = table(spark, data_dir, "embeddings")
+    fitted = whitening.fit_whitening(vectors, components=16)
+    white = whitening.whiten_vectors(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("component", "whitened"))
+    explained = fitted.explained.tolist() if fitted else []
+    return white.select(
+        "vec_id",
+        (F.col("component") + 1).alias("component"),
+        F.lit(fitted.n if fitted else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(explained).cast("array<double>"), "component").alias("explained"),
+        F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
+    )
