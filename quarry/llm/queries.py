@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import collocations, decontaminate, line_dedup, packing, private_data, quality, repeated_bytes, repeated_words, similar_documents, token_counts, whitening
+from quarry.llm import collocations, decontaminate, line_dedup, packing, private_data, quality, repeated_bytes, repeated_words, similar_documents, token_counts, toxicity, whitening
 from quarry.llm.vocabulary import read_vocabulary
 from quarry.session import table
 
@@ -90,3 +90,12 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(F.lit(explained).cast("array<double>"), "component").alias("explained"),
         F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic; a quarter of all ids is held out from training, to measure by."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    network = toxicity.train_network(docs, table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
