@@ -97,10 +97,10 @@ def distinct_lines(corpus: DataFrame) -> DataFrame:
 
     ``(file, line_no)`` identifies a line's content, so exact repeats collapse
     into ``mult`` and are counted by weight instead of being recomputed.  The
-    result is hash-partitioned by ``(file, line_no)``, which later per-line
-    regrouping reuses without another shuffle.
+    text is part of the key, so Spark can hash the rows rather than sort them, and
+    filters on it apply before the grouping.
     """
-    return corpus.groupBy("file", "line_no").agg(F.first("value").alias("value"), F.count("*").alias("mult"))
+    return corpus.groupBy("file", "line_no", "value").agg(F.count("*").alias("mult"))
 
 
 def tagged_lines(lines: DataFrame, greedy: bool, col: str = "value") -> DataFrame:
@@ -123,6 +123,26 @@ def run_lines(corpus: DataFrame) -> DataFrame:
     return tl.withColumn("tokens", tokenize(F.col("body"), "runs"))
 
 
+def shared_phrases(corpus: DataFrame, size: int = 4) -> DataFrame:
+    """``phrase, files, n, locs``: runs of ``size`` consecutive tokens of a line that occur in several files.
+
+    Repeated rows of a line count once.  Most phrases occur in one file only; a first count of hashes drops them
+    before any location is moved.
+    """
+    tokens = run_lines(corpus).where(F.size("tokens") >= size).select("file", "loc", "tokens")
+    starts = F.sequence(F.lit(1), F.size("tokens") - size + 1)
+    phrases = tokens.select("file", "loc", F.explode(F.transform(starts, lambda i: F.array_join(F.slice("tokens", i, size), " "))).alias("phrase"))
+    phrases = phrases.withColumn("key", F.xxhash64("phrase"))
+    files = phrases.groupBy("key").agg(F.min("file").alias("least"), F.max("file").alias("most"))
+    found = phrases.join(files.where("least < most").select("key"), "key", "left_semi").groupBy("phrase", "file", "loc").agg(F.count("*").alias("n"))
+    return (
+        found.groupBy("phrase")
+        .agg(F.count_distinct("file").alias("files"), F.sum("n").alias("n"), F.collect_list(F.struct("loc", "n")).alias("e"))
+        .where("files > 1")
+        .select("phrase", "files", "n", F.sort_array(F.flatten(F.transform("e", lambda x: F.array_repeat(x["loc"], x["n"].cast("int"))))).alias("locs"))
+    )
+
+
 def token_lemmas(tokens: DataFrame, dictionary: DataFrame, token: str = "token") -> DataFrame:
     """Each distinct token with ``known`` and the lemmas it stands for.
 

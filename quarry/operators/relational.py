@@ -275,11 +275,6 @@ def sort_rows(df: DataFrame, col: str, tie_break: str) -> DataFrame:
     return df.orderBy(F.col(col).desc_nulls_last(), F.col(tie_break).asc())
 
 
-def slice_rows(df: DataFrame, order_by: list, first: int, last: int) -> DataFrame:
-    """Rows at 1-based inclusive positions ``first..last`` of an order."""
-    return df.orderBy(*order_by).offset(first - 1).limit(last - first + 1)
-
-
 def top_k(df: DataFrame, col: str, tie_break: str, k: int = 10, rank: str = "rank") -> DataFrame:
     """Distinct rows, sorted by ``col`` descending then ``tie_break`` ascending, first ``k``.
 

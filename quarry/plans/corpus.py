@@ -15,8 +15,8 @@ from quarry.functions.text import render_stripe, split_location, tokenize
 from quarry.operators import cooccurrence as co
 from quarry.operators.sketches import distinct_estimate, frequent_items
 from quarry.session import materialize, table, work_path
-from quarry.sources.files import write_keyed_text
-from quarry.sources.lemmas import read_lemmas
+from quarry.sources.files import read_lines, write_keyed_text
+from quarry.sources.lemmas import read_lemma_lines, read_lemmas
 
 
 def post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +124,22 @@ def lemma_pairs_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _publish(out, out_dir or work_path(spark, "lemma_pairs"), ["w1", "w2"], "locs")
 
 
+def lemma_pairs_from_text(spark: SparkSession, corpus_dir: str, dictionary_file: str, out_dir: str | None = None) -> DataFrame:
+    """Locations of every ordered lemma pair in a folder of tagged text files; writes keyed lines.
+
+    Text files have no line numbers, so a line is known by a digest of its text, and equal lines count together.  In
+    the dictionary, a later line for the same form wins.
+    """
+    lines = read_lines(spark, corpus_dir).select(F.md5("value").alias("file"), F.lit(0).alias("line_no"), "value")
+    out = co.lemma_pairs(lines, read_lemmas(read_lemma_lines(spark, dictionary_file)))
+    return _publish(out, out_dir or work_path(spark, "text_lemma_pairs"), ["w1", "w2"], "locs")
+
+
+def shared_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of four words that several corpus files share, with their locations: quotations and set phrases."""
+    return co.shared_phrases(table(spark, data_dir, "corpus_lines"))
+
+
 def lemma_triples_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Locations of every reading-order triple of different lemmas in one tagged line."""
     corpus = table(spark, data_dir, "corpus_lines")
@@ -201,3 +217,12 @@ SELECT file, line_no,
        CASE WHEN regexp_matches(value, '(?s)^[^<]*<[^>]*>') THEN regexp_extract(value, '(?s)^[^<]*<([^>]*)>(.*)$', 2) END AS body
 FROM corpus_lines WHERE value IS NOT NULL AND value <> ''
 """
+
+SHARED_PHRASES_SQL = """
+WITH l AS (SELECT DISTINCT file, line_no, value FROM corpus_lines WHERE starts_with(value, '<') AND regexp_matches(value, '(?s)^<.*>')),
+t AS (SELECT file, line_no, regexp_extract(value, '(?s)^<(.*)>', 1) AS loc,
+             regexp_extract_all(translate(regexp_extract(value, '(?s)^<.*>(.*)$', 1),
+                                          'ABCDEFGHIJKLMNOPQRSTUVWXYZjv', 'abcdefghiiklmnopqrstuuwxyziu'), '[a-z0-9]+') AS w FROM l),
+p AS (SELECT file, loc, array_to_string(w[i:i + 3], ' ') AS phrase FROM (SELECT *, unnest(range(1, len(w) - 2)) AS i FROM t))
+SELECT phrase, count(DISTINCT file) AS files, count(*) AS n, list(loc ORDER BY loc) AS locs FROM p GROUP BY phrase HAVING count(DISTINCT file) > 1
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as R
+from quarry.operators.latest import latest_before
 from quarry.session import materialize, table, work_path
 from quarry.sources.files import query_tables, write_csv
 from quarry.sources.ranges import read_in_ranges
@@ -227,6 +228,24 @@ def football_table_scan(spark: SparkSession, data_dir: str, partitions: int = 8)
     )
 
 
+def match_lineup_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating of both line-ups of every match, as the players were rated on the day, beside the result.
+
+    Empty slots and players without an earlier rating stay out of the mean.
+    """
+    games = table(spark, data_dir, "games")
+    slots = games.select("match_api_id", "date", F.explode(F.array(*[F.struct(F.lit(s[:4]).alias("side"), F.col(s).alias("player_api_id")) for s in SLOTS])).alias("s"))
+    slots = slots.select("match_api_id", "date", "s.*").where("player_api_id IS NOT NULL")
+    rated = latest_before(slots, table(spark, data_dir, "player_attributes"), "player_api_id", "date", "overall_rating", "id")
+    side = lambda name: F.when(F.col("side") == name, F.col("overall_rating"))
+    strength = rated.groupBy("match_api_id").agg(
+        *[f(side(name)).alias(f"{name}_{label}") for name in ("home", "away") for f, label in ((F.avg, "rating"), (F.count, "rated"))]
+    )
+    return games.join(strength, "match_api_id", "left").na.fill(0, ["home_rated", "away_rated"]).select(
+        "match_api_id", "home_rating", "home_rated", "away_rating", "away_rated", "home_team_goal", "away_team_goal"
+    )
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements of what the jobs above return, over views named like the tables.
 
@@ -341,3 +360,14 @@ TEAM_LEADERBOARDS_SQL = _boards_sql(
 )
 
 LEAGUE_SEASON_DUCKDB_SQL = LEAGUE_SEASON_SQL.replace("{games}", "games").replace("{teams}", "teams")
+
+_LINEUP = ", ".join(f"{{'side': '{s[:4]}', 'player': {s}}}" for s in SLOTS)
+
+MATCH_LINEUP_STRENGTH_SQL = f"""
+WITH s AS (SELECT match_api_id, date, unnest(range(1, 23)) AS slot, unnest([{_LINEUP}]) AS p FROM games),
+r AS (SELECT s.match_api_id, s.p.side AS side, s.slot, arg_max(a.overall_rating, (a.date, a.id)) AS rating
+      FROM s JOIN player_attributes a ON a.player_api_id = s.p.player AND a.date <= s.date AND a.overall_rating IS NOT NULL GROUP BY ALL)
+SELECT g.match_api_id, avg(rating) FILTER (side = 'home') AS home_rating, count(rating) FILTER (side = 'home') AS home_rated,
+       avg(rating) FILTER (side = 'away') AS away_rating, count(rating) FILTER (side = 'away') AS away_rated, g.home_team_goal, g.away_team_goal
+FROM games g LEFT JOIN r ON r.match_api_id = g.match_api_id GROUP BY g.match_api_id, g.home_team_goal, g.away_team_goal
+"""

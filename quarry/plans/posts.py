@@ -13,8 +13,10 @@ from pyspark.sql import types as T
 
 from quarry.functions.text import client_name, has_token, hashtags
 from quarry.operators import relational as R
+from quarry.operators.influence import influence
+from quarry.operators.positions import rows_at
 from quarry.operators.sketches import distinct_estimate
-from quarry.session import table, work_path
+from quarry.session import materialize, table, work_path
 from quarry.sources.files import append_archive, flatten_records, read_archive, read_json_records
 
 POST_COLUMNS = [
@@ -116,6 +118,32 @@ def followed_accounts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
     ).distinct()
 
 
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The influence of every account in the graph of who follows whom, listed accounts without a profile included."""
+    lists = table(spark, data_dir, "accounts").select("screen_name", F.explode_outer("friends").alias("friend"))
+    names = lists.select("screen_name").union(lists.select("friend")).where("screen_name IS NOT NULL").distinct()
+    nodes = materialize(names.withColumn("id", F.monotonically_increasing_id()))
+    number = lambda name, as_name: nodes.select(F.col("screen_name").alias(name), F.col("id").alias(as_name))
+    links = lists.where("screen_name <> friend").distinct().join(number("screen_name", "source"), "screen_name").join(number("friend", "target"), "friend")
+    ranked = influence(nodes.select("id"), links.select("source", "target"))
+    return nodes.join(ranked, "id").select("screen_name", "followers", "following", "influence")
+
+
+def posts_by_position(spark: SparkSession, data_dir: str, first: int = 101, last: int = 150) -> DataFrame:
+    """The posts at positions ``first`` to ``last`` of the whole collection, newest first, for paging through it.
+
+    Positions are found from ids and times alone; texts are read for the wanted posts only.
+    """
+    keys = materialize(
+        posts(spark, data_dir).where("id IS NOT NULL").groupBy("id").agg(F.min_by("created_at", "collected_at").alias("at"))
+        .select((-F.unix_micros("at")).alias("at"), (-F.col("id")).alias("minus_id"))
+    )
+    page = rows_at(keys, ["at", "minus_id"], first, last).select("position", (-F.col("minus_id")).alias("id"))
+    wanted = R.rows_with_ids(posts(spark, data_dir), page.select("id"), "id")
+    rows = first_seen(wanted.select("id", "created_at", "screen_name", "text", "collected_at"))
+    return page.join(rows, "id").select("position", "id", "created_at", "screen_name", "text")
+
+
 def account_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many account rows and distinct accounts give each location text."""
     return table(spark, data_dir, "accounts").groupBy("location").agg(
@@ -276,3 +304,16 @@ SELECT CAST(created_at AS DATE) AS day, hashtag, count(DISTINCT id) AS posts FRO
   FROM ({POSTS_ONCE_SQL}))
 GROUP BY 1, 2
 """
+
+POSTS_BY_POSITION_SQL = f"""
+SELECT * FROM (SELECT row_number() OVER (ORDER BY created_at DESC, id DESC) AS position, id, created_at, screen_name, text
+               FROM ({POSTS_ONCE_SQL})) WHERE position BETWEEN 101 AND 150
+"""
+
+HASHTAG_TREND_WINDOWS_SQL = f"""
+SELECT date_trunc('hour', created_at) - to_hours(h) AS window_start, hashtag, count(*) AS posts FROM (
+  SELECT created_at, unnest(list_distinct(list_transform(regexp_extract_all(text, '#[A-Za-z0-9_]+'),
+                                                           lambda x: {_LOWER_ASCII.format('x')}))) AS hashtag
+  FROM ({POSTS_ONCE_SQL})), range(6) t(h)
+GROUP BY 1, 2
+"""

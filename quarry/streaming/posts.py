@@ -8,9 +8,13 @@ writes the same rows again instead of adding duplicates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.text import hashtags
 from quarry.plans.posts import first_seen
@@ -74,6 +78,70 @@ def read_collected(spark: SparkSession, archive_dir: str) -> DataFrame:
     return spark.read.parquet(archive_dir).select(*ARCHIVE_COLUMNS)
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Use RocksDB for streaming state unless another provider is set."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB)
+
+
+def _first_row(key: tuple, rows: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest collected row of a post that is new; nothing for one seen in an earlier batch."""
+    best = None
+    for part in rows:
+        if len(part) and not seen.exists:
+            row = part.loc[[part["collected"].idxmin()]]
+            best = row if best is None or row["collected"].iloc[0] < best["collected"].iloc[0] else best
+    if best is not None:
+        seen.update((True,))
+        yield best[["created", "text"]]
+
+
+def hashtag_trend_windows(
+    spark: SparkSession,
+    source_dir: str,
+    counts_dir: str,
+    checkpoint_dir: str,
+    schema: T.StructType,
+    hours: int = 6,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """``window_start, hashtag, posts`` in windows of ``hours`` that start at every full UTC hour.
+
+    Each post counts once, with its earliest collected row; the state store knows the ids seen so far.  A batch adds
+    the counts of its new posts by hour of writing, in a folder of its own, and windows are sums over hours.  So a post
+    that arrives days late changes the windows of its time, nothing is rewritten, and a batch that is repeated after a
+    failure replaces its own counts.  Runs until the files in ``source_dir`` are read.
+    """
+    _keep_state_on_disk(spark)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = reader.parquet(source_dir).where("id IS NOT NULL AND created_at IS NOT NULL")
+    rows = rows.select("id", F.unix_micros("created_at").alias("created"), F.unix_micros("collected_at").alias("collected"), "text")
+    once = rows.groupBy("id").applyInPandasWithState(
+        _first_row, "created long, text string", "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tags = batch.select(F.expr("created - pmod(created, 3600000000)").alias("hour"), F.explode(hashtags("text")).alias("hashtag"))
+        counts = tags.groupBy("hour", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+        counts.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
+
+    query = (
+        once.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    by_hour = spark.read.schema("hour long, hashtag string, posts long").parquet(counts_dir).groupBy("hour", "hashtag").agg(F.sum("posts").alias("posts"))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda h: F.timestamp_micros(F.col("hour") - h * F.lit(3_600_000_000)))
+    windows = by_hour.select(F.explode(starts).alias("window_start"), "hashtag", "posts")
+    return windows.groupBy("window_start", "hashtag").agg(F.sum("posts").alias("posts"))
+
+
 def hashtag_counts_stream(
     spark: SparkSession,
     source_dir: str,
@@ -90,10 +158,7 @@ def hashtag_counts_stream(
     The state lives in the checkpoint, so a restart neither loses nor double
     counts posts.  RocksDB state is used unless another provider is set.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
+    _keep_state_on_disk(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

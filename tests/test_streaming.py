@@ -40,3 +40,22 @@ def test_collect_and_count_survive_restarts_and_replays(spark):
     counts = S.hashtag_counts_stream(spark, src, f"{base}/counts", f"{base}/ck2", schema)
     assert {(r["day"].day, r["hashtag"]): r["posts"] for r in counts.collect()} == got
     assert set(POST_COLUMNS) >= set(S.ARCHIVE_COLUMNS)
+
+
+def test_trend_windows_take_late_posts_and_survive_restarts(spark, tmp_path):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    folder = [str(tmp_path / name) for name in ("source", "counts", "checkpoint")]
+    batches = [
+        [_row(1, 1, 0, "#a #A #b"), _row(1, 3, 1, "#changed later"), _row(2, 2, 0, None)],
+        [_row(1, 1, 6, "#z"), _row(3, 1, 6, "late #a"), _row(None, 1, 6, "#z"), _row(4, 2, 6, "#a")],
+    ]
+    want = {}
+    for batch, new in zip(batches, [[(1, "#a"), (1, "#b")], [(1, "#a"), (2, "#a")]]):
+        spark.createDataFrame(batch, SCHEMA).write.mode("append").parquet(folder[0])
+        for day, tag in new:
+            for hour in range(6):
+                start = dt.datetime(2026, 1, day, 1) - dt.timedelta(hours=hour)
+                want[start, tag] = want.get((start, tag), 0) + 1
+        for _ in range(2):  # the second run finds nothing new
+            rows = S.hashtag_trend_windows(spark, *folder, schema, max_files_per_trigger=1).collect()
+            assert {(r["window_start"], r["hashtag"]): r["posts"] for r in rows} == want
