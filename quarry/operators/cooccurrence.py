@@ -10,10 +10,11 @@ weighted ``(key, loc, n)`` rows in a single grouping by key; the long form
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import fold_jv, split_location, tokenize
+from quarry.session import materialize
 
 
 def token_counts(tokens) -> Column:
@@ -55,6 +56,21 @@ def pair_counts(lines: DataFrame, col: str = "value", mode: str = "alnum") -> Da
     )
 
 
+def paged_neighbours(pairs: DataFrame, page_size: int = 100) -> DataFrame:
+    """``word, page, w2, n``: the neighbours of every word in binary order, ``page_size`` to a page, pages from 1.
+
+    ``pairs`` are pair counts of ASCII words.  A word's neighbours are counted by their first two letters; each such
+    range is numbered by itself, after the rows of the ranges before it.  So a common word is the work of many tasks.
+    """
+    rows = pairs.select(F.col("w1").alias("word"), "w2", "n", F.substring("w2", 1, 2).alias("range"))
+    earlier = Window.partitionBy("word").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("word", "range").agg(F.count("*").alias("rows")).select(
+        "word", "range", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")
+    )
+    place = F.col("before") + F.row_number().over(Window.partitionBy("word", "range").orderBy("w2")) - 1
+    return rows.join(starts, ["word", "range"]).select("word", (F.floor(place / page_size) + 1).alias("page"), "w2", "n")
+
+
 def stripes(lines: DataFrame, col: str = "value", mode: str = "alnum") -> DataFrame:
     """The pair counts as one map per word: ``word, neighbours``.
 
@@ -199,11 +215,45 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def _lemma_pair_rows(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     per_line = spread(_line_lemma_counts(run_lines(corpus), dictionary), ["file", "line_no"])
-    a = per_line.select("loc", "mult", "e", F.explode("e").alias("a"))
-    ab = a.select("loc", "mult", "a", F.explode("e").alias("b")).where(F.col("a.token") != F.col("b.token"))
-    l1 = ab.select("loc", "mult", "a", "b", F.explode("a.lemmas").alias("w1"))
-    l2 = l1.select("loc", "mult", "a", "b", "w1", F.explode("b.lemmas").alias("w2")).where(F.col("w1") != F.col("w2"))
-    return l2.select("w1", "w2", "loc", (F.col("a.cnt") * F.col("b.cnt") * F.col("mult")).alias("n"))
+    a = per_line.select("file", "loc", "mult", "e", F.explode("e").alias("a"))
+    ab = a.select("file", "loc", "mult", "a", F.explode("e").alias("b")).where(F.col("a.token") != F.col("b.token"))
+    l1 = ab.select("file", "loc", "mult", "a", "b", F.explode("a.lemmas").alias("w1"))
+    l2 = l1.select("file", "loc", "mult", "a", "b", "w1", F.explode("b.lemmas").alias("w2")).where(F.col("w1") != F.col("w2"))
+    return l2.select("file", "w1", "w2", "loc", (F.col("a.cnt") * F.col("b.cnt") * F.col("mult")).alias("n"))
+
+
+def lemma_pairs_by_file(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``file, w1, w2, n``: occurrences of each ordered pair of different lemmas in every file."""
+    return _lemma_pair_rows(corpus, dictionary).groupBy("file", "w1", "w2").agg(F.sum("n").alias("n"))
+
+
+def lemma_associations(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``w1, w2, lines, lift, log_dice`` for lemmas ``w1 < w2`` that different words of a line stand for.
+
+    ``lift`` compares their shared lines with what chance would give; ``log_dice``, at most 14, with the lines that
+    either has, so that common words don't crowd out telling pairs.  Repeated rows and repeats in a line change nothing.
+
+    Each line is first reduced to its distinct lemmas.  A lemma that only one word stands for keeps that word, as two
+    lemmas of one ambiguous word make no pair.
+    """
+    words = run_lines(corpus).select("file", "line_no", F.explode(F.array_distinct("tokens")).alias("token"))
+    lemmas = lemmatize(words, "token", dictionary).select("file", "line_no", "token", F.explode("lemmas").alias("lemma"))
+    only = F.when(F.min("token") == F.max("token"), F.min("token")).alias("only")
+    per_line = lemmas.groupBy("file", "line_no", "lemma").agg(only).groupBy("file", "line_no").agg(F.collect_list(F.struct("lemma", "only")).alias("e"))
+    per_line = materialize(per_line.select("e"))
+    single = per_line.select(F.explode("e.lemma").alias("w")).groupBy("w").agg(F.count("*").alias("n"))
+    a = per_line.repartition(max(8, per_line.sparkSession.sparkContext.defaultParallelism)).select("e", F.explode("e").alias("a"))
+    pairs = a.select("a", F.explode("e").alias("b")).where(
+        (F.col("a.lemma") < F.col("b.lemma")) & F.coalesce(F.col("a.only") != F.col("b.only"), F.lit(True))
+    )
+    joint = pairs.groupBy(F.col("a.lemma").alias("w1"), F.col("b.lemma").alias("w2")).agg(F.count("*").alias("lines"))
+    counted = joint.join(single.toDF("w1", "n1"), "w1").join(single.toDF("w2", "n2"), "w2")
+    total = float(per_line.count())
+    return counted.select(
+        "w1", "w2", "lines",
+        (F.col("lines") * F.lit(total) / (F.col("n1") * F.col("n2").cast("double"))).alias("lift"),
+        (F.lit(14.0) + F.log2(2.0 * F.col("lines") / (F.col("n1") + F.col("n2")))).alias("log_dice"),
+    )
 
 
 def lemma_pair_locations(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -56,6 +56,14 @@ def stripes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return s
 
 
+def stripes_long(spark: SparkSession, data_dir: str, out_dir: str | None = None, page_size: int = 100) -> DataFrame:
+    """The neighbours of every word as rows in pages, for words too common for one map; writes them as Parquet."""
+    out_dir = out_dir or work_path(spark, "stripes_long")
+    pairs = materialize(co.pair_counts(post_lines(spark, data_dir), mode="alnum"))
+    co.paged_neighbours(pairs, page_size).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def render_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's neighbour map rendered as back-to-back ``<w , n>`` entries."""
     s = co.stripes(post_lines(spark, data_dir), mode="alnum")
@@ -135,6 +143,16 @@ def lemma_pairs_from_text(spark: SparkSession, corpus_dir: str, dictionary_file:
     return _publish(out, out_dir or work_path(spark, "text_lemma_pairs"), ["w1", "w2"], "locs")
 
 
+def lemma_cooccurrence_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemma pair counts of every corpus file, to compare authors or books."""
+    return co.lemma_pairs_by_file(table(spark, data_dir, "corpus_lines"), lemma_dictionary(spark, data_dir))
+
+
+def lemma_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly lemmas attract each other within lines."""
+    return co.lemma_associations(table(spark, data_dir, "corpus_lines"), lemma_dictionary(spark, data_dir))
+
+
 def shared_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases of four words that several corpus files share, with their locations: quotations and set phrases."""
     return co.shared_phrases(table(spark, data_dir, "corpus_lines"))

@@ -7,7 +7,7 @@ scan instead of being matched by 22 separate joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as R
@@ -228,6 +228,27 @@ def football_table_scan(spark: SparkSession, data_dir: str, partitions: int = 8)
     )
 
 
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final standings of every league and season: three points for a win, one for a draw."""
+    side = lambda a, b: F.struct(F.col(f"{a}_team_api_id").alias("team_api_id"), F.col(f"{a}_team_goal").alias("own"), F.col(f"{b}_team_goal").alias("other"))
+    played = table(spark, data_dir, "games").select("league_id", "season", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    own, other = F.col("own"), F.col("other")
+    totals = played.groupBy("league_id", "season", "team_api_id").agg(
+        F.count("*").alias("played"),
+        F.count_if(own > other).alias("won"),
+        F.count_if(own == other).alias("drawn"),
+        F.count_if(own < other).alias("lost"),
+        F.sum("own").alias("goals_for"),
+        F.sum("other").alias("goals_against"),
+    ).withColumn("points", 3 * F.col("won") + F.col("drawn"))
+    best_first = [F.desc("points"), F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for"), F.asc("team_api_id")]
+    place = F.row_number().over(Window.partitionBy("league_id", "season").orderBy(*best_first))
+    names = table(spark, data_dir, "teams").select("team_api_id", "team_long_name")
+    return totals.withColumn("position", place).join(names, "team_api_id", "left").select(
+        "league_id", "season", "position", "team_api_id", "team_long_name", "played", "won", "drawn", "lost", "goals_for", "goals_against", "points"
+    )
+
+
 def match_lineup_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating of both line-ups of every match, as the players were rated on the day, beside the result.
 
@@ -371,3 +392,14 @@ SELECT g.match_api_id, avg(rating) FILTER (side = 'home') AS home_rating, count(
        avg(rating) FILTER (side = 'away') AS away_rating, count(rating) FILTER (side = 'away') AS away_rated, g.home_team_goal, g.away_team_goal
 FROM games g LEFT JOIN r ON r.match_api_id = g.match_api_id GROUP BY g.match_api_id, g.home_team_goal, g.away_team_goal
 """
+
+LEAGUE_TABLE_SQL = """
+WITH s AS (SELECT league_id, season, home_team_api_id AS team_api_id, home_team_goal AS f, away_team_goal AS a FROM games
+           UNION ALL SELECT league_id, season, away_team_api_id, away_team_goal, home_team_goal FROM games),
+t AS (SELECT league_id, season, team_api_id, count(*) AS played, count(*) FILTER (f > a) AS won, count(*) FILTER (f = a) AS drawn,
+             count(*) FILTER (f < a) AS lost, sum(f) AS goals_for, sum(a) AS goals_against FROM s GROUP BY ALL)
+SELECT league_id, season, row_number() OVER (PARTITION BY league_id, season
+         ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC, goals_for DESC, team_api_id) AS position,
+       team_api_id, team_long_name, played, won, drawn, lost, goals_for, goals_against, 3 * won + drawn AS points
+FROM t LEFT JOIN teams USING (team_api_id)
+"""

@@ -9,6 +9,7 @@ CASES = {
     "lemma_dictionary": (corpus.read_lemma_dictionary, corpus.READ_LEMMA_DICTIONARY_SQL),
     "location_tags": (corpus.split_location_tags, corpus.SPLIT_LOCATION_TAGS_SQL),
     "team_max_sums": (football.team_attribute_max_sums, football.TEAM_ATTRIBUTE_MAX_SUMS_SQL),
+    "league_table": (football.league_table, football.LEAGUE_TABLE_SQL),
     "lineup_strength": (football.match_lineup_strength, football.MATCH_LINEUP_STRENGTH_SQL),
     "shared_phrases": (corpus.shared_phrases, corpus.SHARED_PHRASES_SQL),
     "posts_by_position": (posts.posts_by_position, posts.POSTS_BY_POSITION_SQL),
