@@ -136,6 +136,16 @@ def trends_near(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 
+def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line of text per place with coordinates that names the top hashtags at its nearest trend location."""
+    top = trends_near(spark, data_dir).groupBy("trend_place_id").agg(F.sort_array(F.collect_list(F.struct("rank", "hashtag"))).alias("top"))
+    near = nearest_trend_location(spark, data_dir).select("place_id", "trend_place_id")
+    named = table(spark, data_dir, "places").select("place_id", "name").join(near, "place_id").join(top, "trend_place_id", "left")
+    listed = F.coalesce(F.array_join("top.hashtag", " "), F.lit(""))
+    summary = F.concat(F.lit("The top 10 trending messages for -  "), "name", F.lit("  - are :  "), listed)
+    return named.select("place_id", "name", "trend_place_id", summary.alias("summary"))
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements of what the jobs above return, over views named like the tables.
 
@@ -205,3 +215,10 @@ c AS (SELECT n.trend_place_id, n.trend_name, tags.hashtag, count(DISTINCT tags.i
 SELECT trend_place_id, trend_name, CAST(rank AS INTEGER) AS rank, hashtag, posts FROM (
   SELECT *, row_number() OVER (PARTITION BY trend_place_id ORDER BY posts DESC, hashtag) AS rank FROM c) WHERE rank <= 10
 """
+
+TREND_SUMMARY_SQL = f"""
+WITH top AS (SELECT trend_place_id, string_agg(hashtag, ' ' ORDER BY rank) AS tags FROM ({TRENDS_NEAR_SQL}) GROUP BY trend_place_id)
+SELECT place_id, name, trend_place_id,
+       'The top 10 trending messages for -  ' || name || '  - are :  ' || coalesce(tags, '') AS summary
+FROM ({NEAREST_TREND_LOCATION_SQL}) JOIN places USING (place_id) LEFT JOIN top USING (trend_place_id)
+"""

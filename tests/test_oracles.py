@@ -46,6 +46,7 @@ CASES = {
     "nearest_trend": (places.nearest_trend_location, places.NEAREST_TREND_LOCATION_SQL),
     "reaction": (places.reaction_by_place, places.REACTION_BY_PLACE_SQL),
     "trends_near": (places.trends_near, places.TRENDS_NEAR_SQL),
+    "trend_summary": (places.trend_summary, places.TREND_SUMMARY_SQL),
     "scale": (credit.scale_credit_features, credit.SCALE_CREDIT_FEATURES_SQL),
     "split": (credit.ordered_split, credit.ORDERED_SPLIT_SQL),
     "summary": (credit.summarize_columns, credit.SUMMARIZE_COLUMNS_SQL),
