@@ -251,10 +251,15 @@ def count_phrases(docs: DataFrame, max_words: int, threshold: int, filter_bytes:
                 yield pa.RecordBatch.from_arrays(
                     [groups, pa.array([""] * n, pa.string()), pa.array(np.zeros(n, np.int32)), pa.array(total)], names
                 )
+                shorter = np.ones(len(words.row) + 1, bool)
                 for size in range(1, max_words + 1):
                     first = words.grams(size)
+                    if size > 1:  # a frequent phrase has frequent parts
+                        first = first[shorter[first] & shorter[first + 1]]
                     gram = words.names(first, size, seeds[at:end])
                     hit = known.holds(gram)
+                    shorter[:] = False
+                    shorter[first[hit]] = True
                     _, one, f = np.unique(gram[hit], return_index=True, return_counts=True)
                     first = first[hit][one]
                     start, length = words.starts[first], words.ends[first + size - 1] - words.starts[first]
