@@ -1,11 +1,11 @@
 """Quality rules with cutoffs whose false rejections are bounded by a test on labelled documents.
 
-A document fails a rule when its score passes the cutoff of its stratum.  For every stratum, rule and
-candidate cutoff, the labelled good documents beyond the cutoff are counted.  A cutoff may be used only if
-an exact binomial test shows that it rejects at most ``max_false_rejection`` of good documents.  The error
-probability ``delta`` is divided by the number of tests made, so all cutoffs hold together with
-probability ``1 - delta``.  Of those that pass, the strictest is used; a stratum with too few labels gets
-none, and keeps its documents.
+A document fails when one of its scores passes the cutoff of that rule in its stratum.  One half of the labelled
+good documents puts whole sets of cutoffs in order, from lenient to strict.  On the other half an exact binomial
+test tells of each set whether it rejects at most ``max_false_rejection`` of good documents, all rules together.
+A set is used only if it and all more lenient ones pass.  In such a fixed order the error probability ``delta``
+is not divided among the sets, only among the strata, so the bound holds in all strata at once with probability
+``1 - delta``.  A stratum with too few labels gets no cutoffs, and keeps its documents.
 
 Everything is DataFrame expressions.
 """
@@ -22,6 +22,9 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Scores between 0 and 1 are compared with these cutoffs, strictest first.
 CUTOFFS = tuple(i / 20 for i in range(1, 20))
+#: Sets of cutoffs from lenient to strict: the share of good documents that each rule may reject by itself, as a part
+#: of the whole bound, and how far the cutoff stays above the strictest one of that kind.
+LEVELS = ((0.0, 0.3), (0.0, 0.2), (0.0, 0.1), (0.0, 0.05), (0.0, 0.0), (0.1, 0.0), (0.2, 0.0), (0.4, 0.0), (0.6, 0.0), (0.8, 0.0), (1.0, 0.0))
 RULES = ("symbols", "shouting", "repeats", "repeated_lines")
 
 
@@ -97,32 +100,55 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.aggregate(counts, first, add, lambda s: s["total"])
 
 
+def ordered_cutoffs(good: DataFrame, max_false_rejection: float) -> DataFrame:
+    """``stratum, sets``: a map of cutoffs by rule for each of LEVELS, from the scores of good documents."""
+    steps = F.array(*[F.lit(c) for c in CUTOFFS])
+    # A score beyond the j lowest cutoffs is a false rejection of each of them; counting by j needs one small row each.
+    by_step = (
+        good.select("stratum", F.explode("score").alias("rule", "value"))
+        .groupBy("stratum", "rule", F.size(F.filter(steps, lambda c: F.col("value") > c)).alias("beyond"))
+        .count()
+    )
+    totals = (
+        by_step.select("*", F.posexplode(steps).alias("i", "cutoff"))
+        .groupBy("stratum", "rule", "cutoff")
+        .agg((F.sum(F.when(F.col("beyond") > F.col("i"), F.col("count")).otherwise(0)) / F.sum("count")).alias("rejected"))
+    )
+    strictest = lambda share: F.coalesce(F.min(F.when(F.col("rejected") <= share * max_false_rejection, F.col("cutoff"))), F.lit(1.0))
+    by_rule = totals.groupBy("stratum", "rule").agg(F.array(*[strictest(share) + F.lit(above) for share, above in LEVELS]).alias("cutoffs"))
+    by_stratum = by_rule.groupBy("stratum").agg(F.collect_list(F.struct("rule", "cutoffs")).alias("rules"))
+    one_set = lambda i: F.map_from_entries(F.transform("rules", lambda r: F.struct(r["rule"], F.get(r["cutoffs"], i))))
+    return by_stratum.select("stratum", F.transform(F.sequence(F.lit(0), F.lit(len(LEVELS) - 1)), one_set).alias("sets"))
+
+
+def rejected_by(score: Column, cutoffs: Column) -> Column:
+    """Whether a score lies beyond its cutoff; false without cutoffs."""
+    return F.coalesce(F.exists(F.map_entries(score), lambda e: F.coalesce(e["value"] > cutoffs[e["key"]], F.lit(False))), F.lit(False))
+
+
 def safe_cutoffs(scored: DataFrame, labels: DataFrame, max_false_rejection: float, delta: float) -> DataFrame:
-    """``stratum, rule, cutoff``: the strictest cutoff of each rule that passes the test in each stratum.
+    """``stratum, cutoffs``: the strictest set of cutoffs by rule that passes the test in each stratum.
 
     ``scored`` has ``doc_id, stratum, score``; ``labels`` has ``doc_id, quality`` (1: good).  A document with
     several labels counts as good if one of them says so.
     """
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    held = scored.select("doc_id", "stratum", "score").join(good, "doc_id")
-    steps = F.array(*[F.lit(c) for c in CUTOFFS])
-    # A score beyond the j strictest cutoffs is a false rejection of each of them; counting by j needs one small row each.
-    by_step = (
-        held.select("stratum", F.explode("score").alias("rule", "value"))
-        .withColumn("beyond", F.size(F.filter(steps, lambda c: F.col("value") > c)))
-        .groupBy("stratum", "rule", "beyond")
-        .count()
-    )
+    held = scored.select("doc_id", "stratum", "score").join(good, "doc_id").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)))
+    sets = ordered_cutoffs(held.where("half = 0"), max_false_rejection)
+    # Each set rejects what the ones before it do, so a document is counted once, by the number of sets that keep it.
+    keeping = F.size(F.filter("sets", lambda cutoffs: ~rejected_by(F.col("score"), cutoffs)))
+    by_level = held.where("half = 1").join(sets, "stratum").groupBy("stratum", keeping.alias("keeping")).count()
     totals = (
-        by_step.select("stratum", "rule", "count", "beyond", F.explode(F.transform(steps, lambda c, i: F.struct(c.alias("cutoff"), i.alias("i")))).alias("c"))
-        .groupBy("stratum", "rule", "c.cutoff")
-        .agg(F.sum("count").alias("n"), F.sum(F.when(F.col("beyond") > F.col("c.i"), F.col("count")).otherwise(0)).alias("k"))
+        by_level.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(LEVELS) - 1))).alias("level"))
+        .groupBy("stratum", "level")
+        .agg(F.sum("count").alias("n"), F.sum(F.when(F.col("keeping") <= F.col("level"), F.col("count")).otherwise(0)).alias("k"))
     )
-    tests = totals.agg(F.count("*").alias("tests"))
+    strata = totals.agg(F.count_distinct("stratum").alias("strata"))
     # Beyond the expected count the test can't pass, so long sums are skipped.
-    hopeful = totals.where(F.col("k") <= max_false_rejection * F.col("n")).crossJoin(F.broadcast(tests))
-    passed = hopeful.where(binomial_tail(F.col("k"), F.col("n"), max_false_rejection) <= F.log(F.lit(delta) / F.col("tests")))
-    return passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    hopeful = totals.where(F.col("k") <= max_false_rejection * F.col("n")).crossJoin(F.broadcast(strata))
+    passed = hopeful.where(binomial_tail(F.col("k"), F.col("n"), max_false_rejection) <= F.log(F.lit(delta) / F.col("strata")))
+    # The count of rejected documents only grows with the level, so all levels before the last that passes do too.
+    return passed.groupBy("stratum").agg(F.max("level").alias("level")).join(sets, "stratum").select("stratum", F.get("sets", F.col("level")).alias("cutoffs"))
 
 
 def judge_quality(
@@ -143,12 +169,10 @@ def judge_quality(
     counted = text_statistics(docs.select("doc_id", *carry, F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "text")).drop("text")
     scored = materialize(rule_scores(counted))
     cutoffs = safe_cutoffs(scored, labels, max_false_rejection, delta)
-    by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    beyond = F.exists(F.map_entries("score"), lambda e: F.coalesce(e["value"] > F.col("cutoffs")[e["key"]], F.lit(False)))
-    judged = scored.join(by_stratum, "stratum", "left").withColumn(
+    judged = scored.join(cutoffs, "stratum", "left").withColumn(
         "base_failed", (n_words < 50) | (100 * repeats > 50 * n_words)
     )
     return judged.select(
         "doc_id", *carry, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(beyond, F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & ~rejected_by(F.col("score"), F.col("cutoffs"))).alias("kept"),
     )

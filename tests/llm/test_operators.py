@@ -137,6 +137,21 @@ def test_quality_rules_keep_good_documents(spark, medium):
     assert np.mean(good) > 0.95 and np.mean(bad) < 0.5
 
 
+def test_false_rejection_keeps_its_bound_in_each_stratum(spark):
+    # Made-up scores of good documents, uniform and independent, so the true share that cutoffs reject is known.
+    # Each stratum is a labelling of its own; delta is divided among them, so each may fail with probability 0.1.
+    rng = np.random.default_rng(4)
+    strata, size = 150, 600
+    rows = [(i, f"s{i % strata}", dict(zip(quality.RULES, map(float, x)))) for i, x in enumerate(rng.random((strata * size, 4)) ** 4)]
+    scored = spark.createDataFrame(rows, "doc_id long, stratum string, score map<string, double>")
+    labels = scored.selectExpr("doc_id", "1 AS quality")
+    found = quality.safe_cutoffs(scored, labels, 0.2, 0.1 * strata).collect()
+    shares = [1 - np.prod([min(c, 1) ** 0.25 for c in r.cutoffs.values()]) for r in found]
+    assert len(found) > strata / 2 and np.mean(shares) > 0.05
+    assert sum(x > 0.2 for x in shares) <= 0.1 * strata + 8
+    assert quality.safe_cutoffs(scored, labels.where("false"), 0.2, 0.1).count() == 0
+
+
 def test_leaks_are_found_despite_edits(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghij", k=6))
@@ -165,3 +180,32 @@ def test_edited_leaks_are_found_beside_exact_ones(spark):
     found = {(r.doc_id, r.item_id): r.score for r in decontaminate.find_contamination(docs, benchmark).collect()}
     assert found.keys() == {(0, 0), (1, 1), (2, 1)}
     assert found[2, 1] == 1 and found[0, 0] == found[1, 1] < 0.8
+
+
+def test_leaks_equal_an_alignment_of_all_pairs(spark):
+    # Random words of a small vocabulary; copies have words changed, added or left out, some at every second place.
+    rng = random.Random(12)
+    word = lambda: f"w{int(rng.paretovariate(0.5)) % 3000}"
+    items = [["which", "of", "these", "is", *(word() for _ in range(rng.choice([1, 4, 12, 30])))] for _ in range(40)]
+
+    def edited(item, rate):
+        out = []
+        for w in item:
+            kind = rng.random() / rate
+            out += [w] if kind > 1 else [w, word()] if kind > 0.5 else [word()] if kind > 0.25 else []
+        return out
+
+    texts = [[*(word() for _ in range(50)), *edited(rng.choice(items), rng.choice([0.1, 0.4, 0.7])), *(word() for _ in range(50))] for _ in range(120)]
+    texts.append([x for w in items[3] for x in (w, word())][: 2 * len(items[3])])
+    texts.append([f'"({w})......' for w in items[5]])
+    docs = spark.createDataFrame([(str(i), " ".join(t)) for i, t in enumerate(texts)], "doc_id string, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string")
+    found = {(int(r.doc_id), r.item_id): r.score for r in decontaminate.find_contamination(docs.repartition(3), benchmark).collect()}
+    want = {}
+    texts[-1] = items[5]
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            score = decontaminate.align(np.array(text), np.array(item))
+            if score >= max(0.6, 3 / len(item)):
+                want[i, j] = score
+    assert len(want) > 60 and found == pytest.approx(want)
