@@ -42,9 +42,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_contamination(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Documents that hold no benchmark item; rows are told apart by id and text, as ids may be null or repeated."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaks = find_contamination(keyed.select(F.col("_row").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
