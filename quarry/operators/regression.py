@@ -7,51 +7,35 @@ reaches the driver, where the t distribution is evaluated.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FIT_SCHEMA = "n bigint, slope double, intercept double, r2 double, p_slope double, df bigint"
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the regularized incomplete beta function (Lentz's method)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta ``I_x(a, b)``."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(lbeta)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(100)
+
+
+def _integral(f: Callable[[np.ndarray], np.ndarray], end: float) -> float:
+    """The integral of a smooth ``f`` from 0 to ``end``."""
+    return float(end / 2 * (_WEIGHTS @ f(end / 2 * (_NODES + 1))))
+
+
+def _centre(t: float, df: float) -> float:
+    """The area under ``(1 + s^2/df) ** -((df + 1) / 2)``, the t density without its constant, from 0 to ``t``."""
+    return _integral(lambda s: np.exp(-(df + 1) / 2 * np.log1p(s * s / df)), t)
+
+
+def _tail(t: float, df: float) -> float:
+    """The area under the same curve beyond ``t``, for ``t`` of at least 1.
+
+    With ``log(1 + s^2/df) = log(1 + t^2/df) + 2z/df`` it falls like ``exp(-z)``, so it ends by ``z = 40``.
+    """
+    start = math.log1p(t * t / df)
+    return math.exp(-df / 2 * start) * _integral(lambda z: np.exp(-z) / np.sqrt(-df * np.expm1(-start - 2 * z / df)), 40.0)
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:
@@ -60,7 +44,8 @@ def t_two_sided_p(t: float, df: float) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    t, half = abs(t), _centre(1.0, df) + _tail(1.0, df)
+    return _tail(t, df) / half if t >= 1 else 1 - _centre(t, df) / half
 
 
 def _stats(n, slope, sse, sxx, syy, df):

@@ -1,102 +1,13 @@
-"""Partitioned range reads: a table scanned as parallel ranges of one key column.
-
-This is the database-style partitioned read (``column, lowerBound,
-upperBound, numPartitions``).  For JDBC sources Spark has it built in
-(:func:`read_db_table`); for Parquet files the same splitting is offered as a
-Python data source whose partitions each read one key range with a pushed-down
-filter.  The first range is open below and the last open above, so rows
-outside the bounds are neither lost nor repeated.
-"""
+"""Tables read as parallel ranges of one key column."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-
-class KeyRange(InputPartition):
-    def __init__(self, lo, hi):
-        self.lo = lo
-        self.hi = hi
-
-
-class RangeParquetReader(DataSourceReader):
-    def __init__(self, options: dict, schema):
-        self.path = options["path"]
-        self.key = options["key"]
-        self.lower = int(options["lower"])
-        self.upper = int(options["upper"])
-        self.parts = max(1, int(options.get("partitions", "1")))
-        self.schema = schema
-
-    def partitions(self):
-        span = self.upper - self.lower + 1
-        step = max(1, -(-span // self.parts))
-        cuts = [self.lower + i * step for i in range(1, self.parts) if self.lower + i * step <= self.upper]
-        bounds = [None] + cuts + [None]
-        return [KeyRange(bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)]
-
-    def read(self, partition: KeyRange):
-        import pyarrow.dataset as ds
-
-        field = ds.field(self.key)
-        cond = None
-        if partition.lo is not None:
-            cond = field >= partition.lo
-        if partition.hi is not None:
-            c = field < partition.hi
-            cond = c if cond is None else cond & c
-        if partition.lo is None and partition.hi is None:
-            cond = None
-        elif partition.lo is None:
-            cond = cond | field.is_null()
-        names = [f.name for f in self.schema.fields]
-        for batch in ds.dataset(self.path, format="parquet").to_batches(columns=names, filter=cond):
-            yield batch
-
-
-class RangeParquetSource(DataSource):
-    """``spark.read.format("quarry_ranges")`` with options path, key, lower, upper, partitions, schema."""
-
-    @classmethod
-    def name(cls):
-        return "quarry_ranges"
-
-    def schema(self):
-        return self.options["schema"]
-
-    def reader(self, schema):
-        return RangeParquetReader(self.options, schema)
-
-
-def read_in_ranges(spark: SparkSession, path: str, key: str, partitions: int, lower: int | None = None, upper: int | None = None) -> DataFrame:
-    """Read a Parquet table as ``partitions`` parallel ranges of the integer column ``key``.
 
-    Bounds default to the key's minimum and maximum.  Rows with a null key go
-    to the first range.
-    """
-    from quarry.session import ship_package
 
-    ship_package(spark)
-    plain = spark.read.parquet(path)
-    if lower is None or upper is None:
-        b = plain.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-        lower = b["lo"] if lower is None else lower
-        upper = b["hi"] if upper is None else upper
-    if lower is None:
-        return plain
-    spark.dataSource.register(RangeParquetSource)
-    return (
-        spark.read.format("quarry_ranges")
-        .option("path", path)
-        .option("key", key)
-        .option("lower", str(lower))
-        .option("upper", str(upper))
-        .option("partitions", str(partitions))
-        .option("schema", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields))
-        .load()
-    )
+def read_in_ranges(spark: SparkSession, path: str, key: str, partitions: int) -> DataFrame:
+    """A Parquet table dealt into ``partitions`` ranges of ``key``; rows with a null key go to the first."""
+    return spark.read.parquet(path).repartitionByRange(partitions, key)
 
 
 def read_db_table(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int, partitions: int, **props) -> DataFrame:

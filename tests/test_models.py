@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,11 @@ def test_fit_through_point_and_origin_and_both_goldens(xy):
 def test_t_distribution_tail():
     assert abs(LM.t_two_sided_p(2.0, 10) - 0.0733880) < 1e-6
     assert abs(LM.t_two_sided_p(0.0, 5) - 1.0) < 1e-12
+    for t in (0.01, 0.7, 1.0, 3.0, 50.0, 1e6):
+        # Closed forms for one and two degrees of freedom, and the normal distribution in the limit.
+        assert LM.t_two_sided_p(-t, 1) == pytest.approx(2 / math.pi * math.atan(1 / t), rel=1e-9)
+        assert LM.t_two_sided_p(t, 2) == pytest.approx(2 / (math.hypot(t, math.sqrt(2)) * (math.hypot(t, math.sqrt(2)) + t)), rel=1e-9)
+        assert LM.t_two_sided_p(t, 1e12) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-6)
 
 
 def test_knn_golden_ties_all_vote(spark):

@@ -1,7 +1,10 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as R
 from quarry.operators.positions import with_positions
+from quarry.operators.quantiles import exact_quantiles
 from quarry.plans import survey
 
 
@@ -89,3 +92,14 @@ def test_merge_batches_is_distinct_union_with_null_keys(spark):
     a = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
     b = spark.createDataFrame([(1, None), (3, "y")], "k int, v string")
     assert sorted(tuple(r) for r in R.merge_batches(a, b).collect()) == [(1, None), (2, "x"), (3, "y")]
+
+
+def test_quantiles_equal_sorted_values(spark):
+    rng = np.random.default_rng(5)
+    values = {"many": rng.normal(size=5000), "ties": rng.integers(0, 3, 999).astype(float), "one": np.array([7.0]), None: np.array([1.0, 2, 3, 10])}
+    rows = [(g, float(x)) for g, xs in values.items() for x in xs] + [("ties", None), ("empty", None)]
+    probs = {"least": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "most": 1.0}
+    found = exact_quantiles(spark.createDataFrame(rows, "g string, x double"), "g", "x", probs).collect()
+    assert {r.g for r in found} == values.keys()
+    for r in found:
+        assert r[1:] == pytest.approx(np.quantile(values[r.g], list(probs.values())))
