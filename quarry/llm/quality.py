@@ -135,9 +135,9 @@ def safe_cutoffs(scored: DataFrame, labels: DataFrame, max_false_rejection: floa
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
     held = scored.select("doc_id", "stratum", "score").join(good, "doc_id").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)))
     sets = ordered_cutoffs(held.where("half = 0"), max_false_rejection)
-    # Each set rejects what the ones before it do, so a document is counted once, by the number of sets that keep it.
+    # Strata are few, like languages, and may be large, so their sets go to the documents.  Each set rejects what the ones before it do, so a document is counted once, by the number of sets that keep it.
     keeping = F.size(F.filter("sets", lambda cutoffs: ~rejected_by(F.col("score"), cutoffs)))
-    by_level = held.where("half = 1").join(sets, "stratum").groupBy("stratum", keeping.alias("keeping")).count()
+    by_level = held.where("half = 1").join(F.broadcast(sets), "stratum").groupBy("stratum", keeping.alias("keeping")).count()
     totals = (
         by_level.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(LEVELS) - 1))).alias("level"))
         .groupBy("stratum", "level")
