@@ -163,8 +163,11 @@ class _Edges(dict):
 _TOKEN_EDGE = _Edges()
 
 
-def beliefs(graph: Graph, model: Field, rounds: int = 20) -> np.ndarray:
-    """Log-odds that each token is identifying, by loopy sum-product message passing.  Pattern finds are fixed."""
+def beliefs(graph: Graph, model: Field) -> np.ndarray:
+    """Log-odds that each token is identifying, by loopy sum-product message passing.  Pattern finds are fixed.
+
+    All links pull towards agreement, so messages that start as low as they can be only rise, until they rest.
+    """
     tokens = len(graph.spans)
     own = np.zeros(len(graph.known))
     own[:tokens] = graph.features @ np.array(model.weights)
@@ -177,24 +180,26 @@ def beliefs(graph: Graph, model: Field, rounds: int = 20) -> np.ndarray:
     pull = np.concatenate([np.full(len(graph.chain), np.tanh(model.chain / 2)), skip])
     pull = np.concatenate([pull, pull])
     source, target = np.concatenate([edges, edges[:, ::-1]]).T
-    message = np.zeros(len(source))
+    message = -2 * np.arctanh(pull)
     back = np.concatenate([np.arange(len(edges)) + len(edges), np.arange(len(edges))])
-    for _ in range(rounds):
+    moved = np.inf
+    while moved > 1e-3:
         total = own + np.bincount(target, message, len(own))
         new = 2 * np.arctanh(pull * np.tanh((total[source] - message[back]) / 2))
-        if np.abs(new - message).max() < 1e-3:
-            break
-        message = 0.5 * message + 0.5 * new
+        moved, message = np.max(new - message), new
     return (own + np.bincount(target, message, len(own)))[:tokens]
 
 
 def train_field(docs: DataFrame, sample_size: int = 2000) -> Field:
-    """Fit the potentials on the ``sample_size`` documents whose ids hash lowest.
+    """Fit the potentials on the ``sample_size`` different documents that hash lowest.
 
     Token weights come from a ridge-penalised logistic regression of the patterns' finds.  The strength of a
     link is the log-odds with which the two ends of such links agree, never negative.
     """
-    rows = docs.select("text").where("text IS NOT NULL").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample_size)
+    hashed = docs.where("text IS NOT NULL").select(F.xxhash64("doc_id", "text").alias("hash"), "text")
+    # Texts are moved only once the last hash of the sample is known.
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample_size).agg(F.max("hash")).first()[0]
+    rows = hashed.where(F.col("hash") <= F.lit(last)).distinct().orderBy("hash")
     graphs = [g for r in rows.toLocalIterator() if (g := document_graph(r.text, pattern_spans(r.text)))]
     if not graphs:
         return Field((-3.0, *[0.0] * 8), 0.0, 2.0)

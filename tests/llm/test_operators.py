@@ -104,6 +104,21 @@ def test_emails_equal_the_plain_pattern():
         assert list(private_data._emails(text)) == plain, text
 
 
+def test_beliefs_are_exact_without_loops():
+    # A made-up graph: three tokens in a row, the last two of which repeat a part that has a node of its own.
+    chain, skip = np.array([[0, 1]]), np.array([[1, 3], [2, 3]])
+    features = np.array([[1.0], [-0.5], [0.3]])
+    graph = private_data.Graph([(0, 1), (2, 3), (9, 10)], features, np.zeros(4, bool), chain, skip)
+    got = private_data.beliefs(graph, private_data.Field((1.0,), 1.5, 2.0))
+    half = 2 * np.arctanh(np.tanh(1.0) ** 0.5)
+    weight = np.zeros((3, 2))
+    for state in np.ndindex(2, 2, 2, 2):
+        spin = 2 * np.array(state) - 1
+        energy = spin[:3] @ features[:, 0] / 2 + 1.5 / 2 * spin[0] * spin[1] + half / 2 * (spin[1] + spin[2]) * spin[3]
+        weight[range(3), state[:3]] += np.exp(energy)
+    assert got == pytest.approx(np.log(weight[:, 1] / weight[:, 0]), abs=0.01)
+
+
 def test_text_statistics_match_brute_force(spark):
     rng = random.Random(8)
     texts = ["".join(rng.choices(["a", "b ", " ", "\n", "\t", "#", "!", "é "], k=60)) for _ in range(40)] + ["", None, " \n "]
