@@ -169,7 +169,7 @@ def judge_quality(
     counted = text_statistics(docs.select("doc_id", *carry, F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "text")).drop("text")
     scored = materialize(rule_scores(counted))
     cutoffs = safe_cutoffs(scored, labels, max_false_rejection, delta)
-    judged = scored.join(cutoffs, "stratum", "left").withColumn(
+    judged = scored.join(F.broadcast(cutoffs), "stratum", "left").withColumn(
         "base_failed", (n_words < 50) | (100 * repeats > 50 * n_words)
     )
     return judged.select(
