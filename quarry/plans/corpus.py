@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import render_stripe, split_location, tokenize
 from quarry.operators import cooccurrence as co
+from quarry.operators.passages import similar_lines
 from quarry.operators.sketches import distinct_estimate, frequent_items
 from quarry.session import materialize, table, work_path
 from quarry.sources.files import read_lines, write_keyed_text
@@ -158,6 +159,43 @@ def shared_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.shared_phrases(table(spark, data_dir, "corpus_lines"))
 
 
+def parallel_passages(spark: SparkSession, data_dir: str, similarity: float = 0.6, least: int = 3) -> DataFrame:
+    """Lines of different files that share telling lemmas in any order: likely quotations and borrowings."""
+    lines = co.run_lines(table(spark, data_dir, "corpus_lines"))
+    tokens = lines.select("file", "line_no", "loc", F.explode(F.array_distinct("tokens")).alias("token"))
+    lemmas = co.lemmatize(tokens, "token", lemma_dictionary(spark, data_dir))
+    words = lemmas.select("file", "line_no", "loc", F.explode("lemmas").alias("word")).distinct()
+    return similar_lines(words, ["file", "line_no", "loc"], "file", similarity, least).select(
+        "file1", "line_no1", "file2", "line_no2", "loc1", "loc2", "shared", "similarity"
+    )
+
+
+def style_distances(spark: SparkSession, data_dir: str, words: int = 100) -> DataFrame:
+    """How far apart the files are in style, by their use of the commonest words (Burrows's Delta).
+
+    The result has a row for every pair of files, so the last join compares each with each.  Until then a file is one
+    array of at most ``words`` numbers.
+    """
+    tokens = co.run_lines(table(spark, data_dir, "corpus_lines")).select("file", F.explode("tokens").alias("token"))
+    counts = materialize(tokens.groupBy("file", "token").agg(F.count("*").alias("n")))
+    files = counts.groupBy("file").agg(F.sum("n").alias("total"))
+    top = counts.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(words).select("token")
+    shares = files.crossJoin(F.broadcast(top)).join(counts, ["file", "token"], "left").select(
+        "file", "token", (F.coalesce("n", F.lit(0)) / F.col("total")).alias("share")
+    )
+    shares = materialize(shares)
+    spread = shares.groupBy("token").agg(
+        F.avg("share").alias("mean"), F.stddev_samp("share").alias("sd"), F.min("share").alias("least"), F.max("share").alias("most")
+    )
+    z = shares.join(spread.where("least < most"), "token").select("file", "token", ((F.col("share") - F.col("mean")) / F.col("sd")).alias("z"))
+    style = z.groupBy("file").agg(F.transform(F.sort_array(F.collect_list(F.struct("token", "z"))), lambda x: x["z"]).alias("z"))
+    style = materialize(files.select("file").join(style, "file", "left"))
+    apart = F.aggregate(F.zip_with("z1", "z2", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda s, x: s + x)
+    return style.toDF("file1", "z1").join(style.toDF("file2", "z2"), F.col("file1") < F.col("file2")).select(
+        "file1", "file2", (apart / F.size("z1")).alias("distance")
+    )
+
+
 def lemma_triples_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Locations of every reading-order triple of different lemmas in one tagged line."""
     corpus = table(spark, data_dir, "corpus_lines")
@@ -244,3 +282,17 @@ t AS (SELECT file, line_no, regexp_extract(value, '(?s)^<(.*)>', 1) AS loc,
 p AS (SELECT file, loc, array_to_string(w[i:i + 3], ' ') AS phrase FROM (SELECT *, unnest(range(1, len(w) - 2)) AS i FROM t))
 SELECT phrase, count(DISTINCT file) AS files, count(*) AS n, list(loc ORDER BY loc) AS locs FROM p GROUP BY phrase HAVING count(DISTINCT file) > 1
 """
+
+STYLE_DISTANCES_SQL = """
+WITH l AS (SELECT DISTINCT file, line_no, value FROM corpus_lines WHERE starts_with(value, '<') AND regexp_matches(value, '(?s)^<.*>')),
+t AS (SELECT file, unnest(regexp_extract_all(translate(regexp_extract(value, '(?s)^<.*>(.*)$', 1),
+                                             'ABCDEFGHIJKLMNOPQRSTUVWXYZjv', 'abcdefghiiklmnopqrstuuwxyziu'), '[a-z0-9]+')) AS token FROM l),
+top AS (SELECT token FROM t GROUP BY token ORDER BY count(*) DESC, token LIMIT 100),
+f AS (SELECT file, count(*) AS total FROM t GROUP BY file),
+c AS (SELECT file, token, count(*) AS n FROM t GROUP BY file, token),
+s AS (SELECT f.file, top.token, coalesce(n, 0) / total AS share FROM f CROSS JOIN top LEFT JOIN c ON c.file = f.file AND c.token = top.token),
+z AS (SELECT file, token, (share - avg(share) OVER w) / stddev_samp(share) OVER w AS z FROM s
+      WINDOW w AS (PARTITION BY token) QUALIFY min(share) OVER w < max(share) OVER w)
+SELECT a.file AS file1, b.file AS file2, avg(abs(x.z - y.z)) AS distance
+FROM f a JOIN f b ON a.file < b.file LEFT JOIN z x ON x.file = a.file LEFT JOIN z y ON y.file = b.file AND y.token = x.token GROUP BY ALL
+"""

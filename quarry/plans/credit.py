@@ -6,6 +6,10 @@ from __future__ import annotations
 
 from math import isnan
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from quarry.session import materialize, table
 
 FEATURES = ["age", "job", "credit_amount", "duration"]
 SCALED = [f"s_{c}" for c in FEATURES]
+CATEGORIES = ["sex", "housing", "saving_accounts", "checking_account", "purpose"]
 
 
 def applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +87,32 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 5, percent: int =
     return actual.join(best, "applicant_id", "left").select("applicant_id", "predicted", "actual", "voters")
 
 
+def credit_risk_scores(spark: SparkSession, data_dir: str, percent: int = 70, ridge: float = 0.01) -> DataFrame:
+    """How likely each test applicant is a bad risk, by a logistic regression on the training applicants.
+
+    It uses the scaled features and an indicator for every value of each category, a missing one included.  A value
+    that no training row has adds nothing.  Without training rows the chance is null; if all have one label, it is certain.
+    """
+    numbered, n = _positions(spark, data_dir)
+    # A leading sign tells missing values from any text.
+    named = [F.coalesce(F.concat(F.lit("="), c), F.lit("-")).alias(f"_{c}") for c in CATEGORIES]
+    kinds = applicants(spark, data_dir).select("applicant_id", *named)
+    rows = materialize(numbered.join(kinds, "applicant_id").withColumn("label", (F.col("risk") == "bad").cast("double")))
+    train, test = rows.where(F.col("pos") <= n * percent // 100), rows.where(F.col("pos") > n * percent // 100)
+    bad = train.agg(F.avg("label")).first()[0]
+    if bad in (None, 0.0, 1.0):
+        return test.select("applicant_id", F.lit(bad).cast("double").alias("p_bad"), F.col("risk").alias("actual"))
+    names = [f"_{c}" for c in CATEGORIES]
+    steps = [
+        StringIndexer(inputCols=names, outputCols=[f"{c}_index" for c in names], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_index" for c in names], outputCols=[f"{c}_is" for c in names], dropLast=False),
+        VectorAssembler(inputCols=[*SCALED, *[f"{c}_is" for c in names]], outputCol="features"),
+        LogisticRegression(regParam=ridge, standardization=False, tol=1e-12, maxIter=1000),
+    ]
+    scored = Pipeline(stages=steps).fit(train).transform(test)
+    return scored.select("applicant_id", vector_to_array("probability")[1].alias("p_bad"), F.col("risk").alias("actual"))
+
+
 def knn_error_rate(spark: SparkSession, data_dir: str, k: int = 5, percent: int = 70) -> DataFrame:
     """Share of test applicants whose predicted risk is wrong."""
     c = knn_classify(spark, data_dir, k, percent)

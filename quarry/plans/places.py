@@ -46,6 +46,28 @@ def geocode_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode(acc, "location", table(spark, data_dir, "places")).select("screen_name", "location", "place_id", "lon", "lat")
 
 
+def infer_account_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A place for each account whose location text is unknown: the commonest among accounts it follows or is followed by.
+
+    Only places that an account's own text gives have a vote, so one guess never rests on another.
+    """
+    coded = geocode_accounts(spark, data_dir).where("screen_name IS NOT NULL").groupBy("screen_name")
+    accounts = materialize(coded.agg(F.min("place_id").alias("place_id")))
+    lists = table(spark, data_dir, "accounts").select("screen_name", F.explode("friends").alias("friend")).where("screen_name <> friend")
+    links = lists.union(lists.select("friend", "screen_name")).distinct()
+    unknown = accounts.where("place_id IS NULL").select("screen_name")
+    votes = links.join(unknown, "screen_name", "left_semi").join(accounts.where("place_id IS NOT NULL").toDF("friend", "place_id"), "friend")
+    votes = votes.groupBy("screen_name", "place_id").agg(F.count("*").alias("votes"))
+    best = votes.groupBy("screen_name").agg(
+        F.max(F.struct("votes", (-F.col("place_id")).alias("minus_id"))).alias("best"), F.sum("votes").alias("located")
+    )
+    found = unknown.join(best, "screen_name", "left").select(
+        "screen_name", (-F.col("best.minus_id")).alias("place_id"), F.coalesce("best.votes", F.lit(0)).alias("votes"), F.coalesce("located", F.lit(0)).alias("located")
+    )
+    at = table(spark, data_dir, "places").select("place_id", "lon", "lat")
+    return found.join(at, "place_id", "left").select("screen_name", "place_id", "lon", "lat", "votes", "located")
+
+
 def places_in_box(spark: SparkSession, data_dir: str, lon=(-130.0, -75.0), lat=(22.0, 50.0)) -> DataFrame:
     """Places strictly inside a longitude and latitude box."""
     return R.within_box(table(spark, data_dir, "places"), lon, lat).select("place_id", "name", "lon", "lat")
@@ -222,3 +244,13 @@ SELECT place_id, name, trend_place_id,
        'The top 10 trending messages for -  ' || name || '  - are :  ' || coalesce(tags, '') AS summary
 FROM ({NEAREST_TREND_LOCATION_SQL}) JOIN places USING (place_id) LEFT JOIN top USING (trend_place_id)
 """
+
+INFER_ACCOUNT_PLACES_SQL = f"""
+WITH k AS (SELECT screen_name, min(place_id) AS place_id FROM ({GEOCODE_ACCOUNTS_SQL}) GROUP BY screen_name),
+f AS (SELECT screen_name AS a, unnest(friends) AS b FROM accounts),
+l AS (SELECT a, b FROM f WHERE a <> b UNION SELECT b, a FROM f WHERE a <> b),
+v AS (SELECT a, place_id, count(*) AS votes FROM l JOIN k ON k.screen_name = b WHERE place_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(votes) OVER (PARTITION BY a) AS located FROM v QUALIFY row_number() OVER (PARTITION BY a ORDER BY votes DESC, place_id) = 1)
+SELECT k.screen_name, r.place_id, lon, lat, coalesce(votes, 0) AS votes, CAST(coalesce(located, 0) AS BIGINT) AS located
+FROM k LEFT JOIN r ON r.a = k.screen_name LEFT JOIN places p ON p.place_id = r.place_id WHERE k.place_id IS NULL
+"""

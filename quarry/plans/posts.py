@@ -129,6 +129,21 @@ def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.join(ranked, "id").select("screen_name", "followers", "following", "influence")
 
 
+def follow_suggestions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` accounts that most of the accounts someone follows follow, without those they follow already.
+
+    An account that many follow is a hot key of the first join, which adaptive execution splits.  Candidates are
+    counted within tasks before they move, and only each task's best ``n`` reach the final ranking.
+    """
+    lists = table(spark, data_dir, "accounts").select("screen_name", F.explode("friends").alias("friend"))
+    links = materialize(lists.where("screen_name <> friend").distinct())
+    onward = links.toDF("friend", "suggested")
+    common = links.join(onward, "friend").where("screen_name <> suggested").groupBy("screen_name", "suggested").agg(F.count("*").alias("common"))
+    new = common.join(links.withColumnRenamed("friend", "suggested"), ["screen_name", "suggested"], "left_anti")
+    best = F.row_number().over(Window.partitionBy("screen_name").orderBy(F.desc("common"), "suggested"))
+    return new.withColumn("rank", best).where(F.col("rank") <= n).select("screen_name", "rank", "suggested", "common")
+
+
 def posts_by_position(spark: SparkSession, data_dir: str, first: int = 101, last: int = 150) -> DataFrame:
     """The posts at positions ``first`` to ``last`` of the whole collection, newest first, for paging through it.
 
@@ -317,3 +332,17 @@ SELECT date_trunc('hour', created_at) - to_hours(h) AS window_start, hashtag, co
   FROM ({POSTS_ONCE_SQL})), range(6) t(h)
 GROUP BY 1, 2
 """
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH l AS (SELECT DISTINCT screen_name AS a, b FROM (SELECT screen_name, unnest(friends) AS b FROM accounts) WHERE screen_name <> b),
+c AS (SELECT x.a, y.b, count(*) AS common FROM l x JOIN l y ON x.b = y.a WHERE x.a <> y.b GROUP BY ALL)
+SELECT a AS screen_name, row_number() OVER (PARTITION BY a ORDER BY common DESC, b) AS rank, b AS suggested, common
+FROM c WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.a = c.a AND l.b = c.b) QUALIFY rank <= 10
+"""
+
+CURRENT_POST_COUNTS_SQL = """
+SELECT id, arg_max(screen_name, collected_at) AS screen_name, min(collected_at) AS first_seen, max(collected_at) AS last_seen,
+       arg_max(retweet_count, collected_at) AS retweet_count, arg_max(favorite_count, collected_at) AS favorite_count,
+       arg_max(retweet_count, collected_at) - arg_min(retweet_count, collected_at) AS retweet_growth
+FROM posts WHERE id IS NOT NULL GROUP BY id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as R
+from quarry.operators.association import pairwise_associations
 from quarry.session import table
 
 # Employer types (question emptype1), by answer code.
@@ -46,6 +47,9 @@ INCOME_LABELS = {
 
 YES_NO = ["eminuse", "intmob", "home4nw", "smart1", "cable1"]
 
+# Every question with the code from which on an answer is "don't know" or "refused".
+NO_ANSWER_FROM = {"party": 8, "race": 8, "q1": 8, "emptype1": 98, "sex": 8, "inc": 98, "marital": 8} | dict.fromkeys(YES_NO, 8)
+
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "survey_responses")
@@ -115,6 +119,12 @@ def yes_no_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.unionByName(clean).select("stage", "question", F.col("answer").cast("int"), "n")
 
 
+def answer_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pairs of questions have answers that go together beyond chance, and how strongly."""
+    answered = [F.when(F.col(c) < limit, F.col(c)).alias(c) for c, limit in NO_ANSWER_FROM.items()]
+    return pairwise_associations(responses(spark, data_dir).select(*answered), list(NO_ANSWER_FROM))
+
+
 def _yes_no_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_yes_no_answers(spark, data_dir).select(*[F.col(c).cast("double").alias(c) for c in YES_NO])
 

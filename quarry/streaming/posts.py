@@ -142,6 +142,48 @@ def hashtag_trend_windows(
     return windows.groupBy("window_start", "hashtag").agg(F.sum("posts").alias("posts"))
 
 
+def current_counts(
+    spark: SparkSession,
+    source_dir: str,
+    updates_dir: str,
+    checkpoint_dir: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """``id, screen_name, first_seen, last_seen, retweet_count, favorite_count, retweet_growth`` of every post so far.
+
+    The state store holds each post's earliest and latest collected row, without end, so a late row still counts.  A
+    batch writes the new rows of the posts it changed to a folder of its own, which a repeated batch replaces; the
+    current row of a post is the one of its last batch.  Runs until the files in ``source_dir`` are read.
+    """
+    _keep_state_on_disk(spark)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    counts = reader.parquet(source_dir).where("id IS NOT NULL").groupBy("id").agg(
+        F.min(F.struct("collected_at", "retweet_count")).alias("first"),
+        F.max(F.struct("collected_at", "screen_name", "retweet_count", "favorite_count")).alias("last"),
+    )
+    rows = counts.select(
+        "id", "last.screen_name", F.col("first.collected_at").alias("first_seen"), F.col("last.collected_at").alias("last_seen"),
+        "last.retweet_count", "last.favorite_count", (F.col("last.retweet_count") - F.col("first.retweet_count")).alias("retweet_growth"),
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}")
+
+    query = (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    written = spark.read.schema(rows.schema.add("batch_id", "long")).parquet(updates_dir)
+    return written.groupBy("id").agg(F.max_by(F.struct(*rows.columns[1:]), "batch_id").alias("row")).select("id", "row.*")
+
+
 def hashtag_counts_stream(
     spark: SparkSession,
     source_dir: str,

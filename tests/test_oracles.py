@@ -12,6 +12,9 @@ CASES = {
     "league_table": (football.league_table, football.LEAGUE_TABLE_SQL),
     "lineup_strength": (football.match_lineup_strength, football.MATCH_LINEUP_STRENGTH_SQL),
     "shared_phrases": (corpus.shared_phrases, corpus.SHARED_PHRASES_SQL),
+    "style": (corpus.style_distances, corpus.STYLE_DISTANCES_SQL),
+    "suggestions": (posts.follow_suggestions, posts.FOLLOW_SUGGESTIONS_SQL),
+    "inferred_places": (places.infer_account_places, places.INFER_ACCOUNT_PLACES_SQL),
     "posts_by_position": (posts.posts_by_position, posts.POSTS_BY_POSITION_SQL),
     "team_goals": (football.team_goal_totals, football.TEAM_GOAL_TOTALS_SQL),
     "team_profile": (football.team_profile_job, football.TEAM_PROFILE_SQL),

@@ -59,3 +59,20 @@ def test_trend_windows_take_late_posts_and_survive_restarts(spark, tmp_path):
         for _ in range(2):  # the second run finds nothing new
             rows = S.hashtag_trend_windows(spark, *folder, schema, max_files_per_trigger=1).collect()
             assert {(r["window_start"], r["hashtag"]): r["posts"] for r in rows} == want
+
+
+def test_current_counts_follow_late_rows_and_survive_restarts(spark, tmp_path):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    folder = [str(tmp_path / name) for name in ("source", "updates", "checkpoint")]
+    batches = [
+        [_row(1, 1, 6, "x", retweets=5), _row(1, 1, 6, "x", retweets=5), _row(2, 2, 6, None, retweets=1)],
+        [_row(1, 1, 12, "x", retweets=3), _row(None, 1, 12, "x")],
+        [_row(1, 1, 0, "x", retweets=4), _row(3, 1, 0, "x", retweets=7)],  # collected before all others, but read last
+    ]
+    wants = [{1: (6, 6, 5, 0), 2: (6, 6, 1, 0)}, {1: (6, 12, 3, -2), 2: (6, 6, 1, 0)}, {1: (0, 12, 3, -1), 2: (6, 6, 1, 0), 3: (0, 0, 7, 0)}]
+    for batch, want in zip(batches, wants):
+        spark.createDataFrame(batch, SCHEMA).write.mode("append").parquet(folder[0])
+        for _ in range(2):  # the second run finds nothing new
+            rows = S.current_counts(spark, *folder, schema, max_files_per_trigger=1).collect()
+            assert len(rows) == len(want)
+            assert {r["id"]: (r["first_seen"].hour, r["last_seen"].hour, r["retweet_count"], r["retweet_growth"]) for r in rows} == want
