@@ -180,8 +180,9 @@ def current_counts(
         .start()
     )
     query.awaitTermination()
-    written = spark.read.schema(rows.schema.add("batch_id", "long")).parquet(updates_dir)
-    return written.groupBy("id").agg(F.max_by(F.struct(*rows.columns[1:]), "batch_id").alias("row")).select("id", "row.*")
+    fields = rows.schema.fields
+    written = spark.read.schema(T.StructType([*fields, T.StructField("batch_id", T.LongType())])).parquet(updates_dir)
+    return written.groupBy("id").agg(F.max_by(F.struct(*[f.name for f in fields[1:]]), "batch_id").alias("row")).select("id", "row.*")
 
 
 def hashtag_counts_stream(

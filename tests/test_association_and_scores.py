@@ -92,5 +92,5 @@ def test_risk_scores_without_two_labels(spark, tmp_path, n, label, chance):
     rows = rows[-1:] if chance is None else rows
     spark.createDataFrame(rows, APPLICANT).write.parquet(f"{tmp_path}/loan_applicants.parquet")
     got = credit.credit_risk_scores(spark, str(tmp_path)).collect()
-    assert len(got) == len(rows) - len(rows) * 70 // 100 or chance is None
+    assert len(got) == len(rows) - len(rows) * 70 // 100
     assert all(r["p_bad"] == chance for r in got)

@@ -73,6 +73,8 @@ def test_current_counts_follow_late_rows_and_survive_restarts(spark, tmp_path):
     for batch, want in zip(batches, wants):
         spark.createDataFrame(batch, SCHEMA).write.mode("append").parquet(folder[0])
         for _ in range(2):  # the second run finds nothing new
-            rows = S.current_counts(spark, *folder, schema, max_files_per_trigger=1).collect()
+            current = S.current_counts(spark, *folder, schema, max_files_per_trigger=1)
+            assert current.columns == ["id", "screen_name", "first_seen", "last_seen", "retweet_count", "favorite_count", "retweet_growth"]
+            rows = current.collect()
             assert len(rows) == len(want)
             assert {r["id"]: (r["first_seen"].hour, r["last_seen"].hour, r["retweet_count"], r["retweet_growth"]) for r in rows} == want
