@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import kmeans as KM
 from quarry.operators import relational as R
 from quarry.operators import regression as LM
-from quarry.operators.neighbours import grid_neighbours, start_cell_for
+from quarry.operators.neighbours import block_neighbours
 from quarry.operators.positions import with_positions
 from quarry.session import materialize, table
 
@@ -59,11 +59,7 @@ def _neighbours(numbered: DataFrame, n: int, k: int, percents: list[int]) -> tup
     tagged = tagged.withColumn("_train", F.col("pos") <= cuts[F.col("percent")])
     train = tagged.where("_train").groupBy("percent", *SCALED, "risk").agg(F.count(F.lit(1)).alias("w"))
     test = tagged.where(~F.col("_train")).select("percent", "applicant_id", *SCALED, "risk")
-    start = start_cell_for(k, max(1, n * min(percents) // 100), len(SCALED))
-    cands = grid_neighbours(
-        test, train, "applicant_id", SCALED, k, ["risk"], start_cell=start, extent=1.0, weight="w", groups=["percent"]
-    )
-    return cands, test
+    return block_neighbours(test, train, "applicant_id", SCALED, k, ["risk"], weight="w", groups=["percent"]), test
 
 
 def _votes(cands: DataFrame, keys: list[str]) -> DataFrame:

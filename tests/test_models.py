@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import kmeans as KM
 from quarry.operators import regression as LM
-from quarry.operators.neighbours import grid_neighbours
+from quarry.operators.neighbours import block_neighbours, grid_neighbours
 from quarry.plans import credit, places, survey
 
 
@@ -71,6 +71,29 @@ def test_grid_neighbours_equal_brute_force(spark):
         assert got[i] == set(np.where(d <= kth)[0].tolist())
 
 
+@pytest.mark.parametrize("k", [1, 7, 500])
+def test_block_neighbours_equal_brute_force(spark, k):
+    # Points made up so that most are crowded, many are equally far apart, and some weigh more.
+    rng = np.random.default_rng(5)
+    pts = np.unique(np.round(rng.random((900, 2)) ** 6 * 64) / 64, axis=0)
+    qs = np.concatenate([rng.random((40, 2)), pts[:40], [[3.0, -2.0]]])
+    refs = [(g, float(a), float(b), i, 1 + i % 3) for g in (1, 2) for i, (a, b) in enumerate(pts) if g == 1 or i % 2]
+    refs = spark.createDataFrame(refs, "g int, x double, y double, rid long, w long")
+    queries = spark.createDataFrame([(g, i, float(a), float(b)) for g in (1, 2, 3) for i, (a, b) in enumerate(qs)], "g int, qid long, x double, y double")
+    got = {}
+    for r in block_neighbours(queries, refs, "qid", ["x", "y"], k, ["rid"], weight="w", groups=["g"], block_rows=16).collect():
+        assert r["w"] == 1 + r["rid"] % 3
+        got.setdefault((r["g"], r["qid"]), []).append(r["rid"])
+    want = {}
+    for g in (1, 2):
+        own = np.array([i for i in range(len(pts)) if g == 1 or i % 2])
+        for i, q in enumerate(qs):
+            d = np.sqrt(((pts[own] - q) ** 2).sum(axis=1))
+            every = np.sort(np.repeat(d, 1 + own % 3))
+            want[g, i] = own[d <= every[min(k, len(every)) - 1]].tolist()
+    assert {key: sorted(rids) for key, rids in got.items()} == want
+
+
 def test_knn_grid_matches_single_runs(spark, medium):
     grid = {r["k"]: r for r in credit.knn_grid(spark, medium, ks=(1, 5, 20), percents=(60, 80)).collect()}
     for k, p in [(5, 60), (20, 80), (1, 80)]:
