@@ -124,14 +124,13 @@ def _grid_rates(spark: SparkSession, data_dir: str, ks: list[int], percents: lis
     """Error rate for every ``k`` and share from one neighbour search at the largest ``k``."""
     numbered, n = _positions(spark, data_dir)
     cands, test = _neighbours(numbered, n, max(ks), percents)
-    cands = materialize(cands)
     keys = ["percent", "applicant_id"]
-    w = Window.partitionBy(*keys).orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = cands.withColumn("_cum", F.sum("w").over(w))
-    kth = cum.select(*keys, "dist", "_cum", F.explode(F.array(*[F.lit(x) for x in ks])).alias("k")).groupBy(
-        *keys, "k"
-    ).agg(F.coalesce(F.min(F.when(F.col("_cum") >= F.col("k"), F.col("dist"))), F.max("dist")).alias("kth"))
-    voters = cands.join(kth, keys).where(F.col("dist") <= F.col("kth"))
+    # One row for each distance and label, nearest first, with the votes up to that distance.
+    votes = materialize(cands.groupBy(*keys, "dist", "risk").agg(F.sum("w").alias("w")))
+    upto = Window.partitionBy(*keys).orderBy("dist").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = votes.withColumn("_upto", F.sum("w").over(upto)).withColumn("_before", F.col("_upto") - F.sum("w").over(Window.partitionBy(*keys, "dist")))
+    # A distance is within the k-th one if fewer than k voters are nearer.
+    voters = counted.select(*keys, "risk", "w", F.explode(F.filter(F.lit(ks), lambda k: k > F.col("_before"))).alias("k"))
     best = _votes(voters, [*keys, "k"]).where("_r = 1").select(*keys, "k", F.col("risk").alias("predicted"))
     grid = test.select(*keys, F.col("risk").alias("actual"), F.explode(F.array(*[F.lit(x) for x in ks])).alias("k"))
     joined = grid.join(best, [*keys, "k"], "left")
