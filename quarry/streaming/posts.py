@@ -8,13 +8,9 @@ writes the same rows again instead of adding duplicates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.text import hashtags
 from quarry.plans.posts import first_seen
@@ -86,18 +82,6 @@ def _keep_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def _first_row(key: tuple, rows: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest collected row of a post that is new; nothing for one seen in an earlier batch."""
-    best = None
-    for part in rows:
-        if len(part) and not seen.exists:
-            row = part.loc[[part["collected"].idxmin()]]
-            best = row if best is None or row["collected"].iloc[0] < best["collected"].iloc[0] else best
-    if best is not None:
-        seen.update((True,))
-        yield best[["created", "text"]]
-
-
 def hashtag_trend_windows(
     spark: SparkSession,
     source_dir: str,
@@ -119,18 +103,23 @@ def hashtag_trend_windows(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source_dir).where("id IS NOT NULL AND created_at IS NOT NULL")
-    rows = rows.select("id", F.unix_micros("created_at").alias("created"), F.unix_micros("collected_at").alias("collected"), "text")
-    once = rows.groupBy("id").applyInPandasWithState(
-        _first_row, "created long, text string", "seen boolean", "append", GroupStateTimeout.NoTimeout
+    created = F.unix_micros("created_at")
+    rows = rows.select(
+        "id", F.unix_micros("collected_at").alias("collected"), (created - F.pmod(created, F.lit(3_600_000_000))).alias("hour"),
+        hashtags("text").alias("tags"), F.current_timestamp().alias("batch"),
     )
+    # All rows of a batch have one time, which a repeated batch keeps.  So a post is new if its rows know a single time.
+    seen = rows.groupBy("id").agg(F.min(F.struct("collected", "hour", "tags")).alias("post"), F.min("batch").alias("first"), F.max("batch").alias("last"))
+    once = seen.where("first = last").select("post.hour", "post.tags")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tags = batch.select(F.expr("created - pmod(created, 3600000000)").alias("hour"), F.explode(hashtags("text")).alias("hashtag"))
+        tags = batch.select("hour", F.explode("tags").alias("hashtag"))
         counts = tags.groupBy("hour", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
         counts.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
 
     query = (
-        once.writeStream.foreachBatch(write_batch)
+        once.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
