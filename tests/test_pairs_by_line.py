@@ -36,6 +36,12 @@ def test_pairs_by_file(tables):
     assert {(r["file"], r["w1"], r["w2"]): r["n"] for r in co.lemma_pairs_by_file(*tables).collect()} == want
 
 
+def test_pairs_move_in_one_order(tables):
+    rows = co._lemma_pair_rows(*tables).select("w1", "w2").distinct().collect()
+    pairs = {(r["w1"], r["w2"]) for r in rows}
+    assert pairs and not any((b, a) in pairs for a, b in pairs)
+
+
 def test_associations(tables):
     single, joint, total = Counter(), Counter(), 0
     for _, _, value in {line for line in LINES if ">" in line[2]}:
