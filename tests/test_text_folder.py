@@ -37,3 +37,11 @@ def test_shared_phrases_stay_within_lines(spark):
     rows = [("f", 1, "<a> Iam, uos b c d"), ("f", 1, "<a> Iam, uos b c d"), ("g", 1, "<b> jam VOS b c"), ("g", 2, "<c> d"), ("f", 2, "<d> x y z w"), ("f", 3, "<e> x y z w")]
     got = co.shared_phrases(spark.createDataFrame(rows, "file string, line_no long, value string")).collect()
     assert [tuple(r) for r in got] == [("iam uos b c", 2, 2, ["a", "b"])]
+
+
+def test_published_locations_are_compressed_lines(spark, small, tmp_path):
+    out = f"{tmp_path}/concordance"
+    rows = corpus.concordance_job(spark, small, out).collect()
+    lines = {r["value"] for r in spark.read.text(out).collect()}
+    assert lines == {f"{r['lemma']} {r['form']}\t{' '.join(f'<{x}>' for x in r['locs'])}" for r in rows}
+    assert {p.suffix for p in (tmp_path / "concordance").glob("part-*")} == {".gz"}
