@@ -89,8 +89,11 @@ def test_risk_scores_equal_the_exact_minimum(spark, tmp_path):
 def test_risk_scores_without_two_labels(spark, tmp_path, n, label, chance):
     rows = _applicants(n, lambda draw: label)
     rows.append((99, 30, "f", 1, "own", None, None, 10, 6, "tv", "good"))
-    rows = rows[-1:] if chance is None else rows
+    if chance is None:
+        # One complete applicant; the others, each without one number, keep every range wider than a point.
+        rows = [rows[-1], (100, None, "f", 2, "own", None, None, 20, 12, "tv", "good"), (101, 40, "f", None, "own", None, None, 20, 12, "tv", "good")]
     spark.createDataFrame(rows, APPLICANT).write.parquet(f"{tmp_path}/loan_applicants.parquet")
     got = credit.credit_risk_scores(spark, str(tmp_path)).collect()
-    assert len(got) == len(rows) - len(rows) * 70 // 100
+    complete = sum(None not in (r[1], r[3], r[7], r[8]) for r in rows)
+    assert len(got) == complete - complete * 70 // 100
     assert all(r["p_bad"] == chance for r in got)
