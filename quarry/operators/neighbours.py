@@ -125,15 +125,6 @@ def grid_neighbours(
     return out
 
 
-def start_cell_for(k: int, n_refs: int, dims: int, extent: float = 1.0) -> float:
-    """A first cell side (a power of two times ``extent``) whose ball is expected to hold
-    about ``2k`` of ``n_refs`` points spread over the extent."""
-    ball = math.pi ** (dims / 2) / math.gamma(dims / 2 + 1)
-    h = extent * (2.0 * max(k, 1) / (ball * max(n_refs, 1))) ** (1.0 / dims)
-    h = min(extent, max(extent / 1024, h))
-    return extent * 2.0 ** math.ceil(math.log2(h / extent))
-
-
 class Blocks:
     """A binary tree of cuts that deals points into blocks of about equal numbers."""
 

@@ -51,7 +51,7 @@ def test_trend_windows_take_late_posts_and_survive_restarts(spark, tmp_path):
     ]
     want = {}
     for batch, new in zip(batches, [[(1, "#a"), (1, "#b")], [(1, "#a"), (2, "#a")]]):
-        spark.createDataFrame(batch, SCHEMA).write.mode("append").parquet(folder[0])
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.mode("append").parquet(folder[0])
         for day, tag in new:
             for hour in range(6):
                 start = dt.datetime(2026, 1, day, 1) - dt.timedelta(hours=hour)
