@@ -80,7 +80,8 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 5, percent: int =
         "applicant_id", F.col("risk").alias("predicted"), F.col("voters").cast("long")
     )
     actual = test.select("applicant_id", F.col("risk").alias("actual"))
-    return actual.join(best, "applicant_id", "left").select("applicant_id", "predicted", "actual", "voters")
+    # Predictions are few bytes but as many as the test rows, so they aren't for a broadcast.
+    return actual.join(best.hint("merge"), "applicant_id", "left").select("applicant_id", "predicted", "actual", "voters")
 
 
 def credit_risk_scores(spark: SparkSession, data_dir: str, percent: int = 70, ridge: float = 0.01) -> DataFrame:

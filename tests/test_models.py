@@ -94,6 +94,16 @@ def test_block_neighbours_equal_brute_force(spark, k):
     assert {key: sorted(rids) for key, rids in got.items()} == want
 
 
+@pytest.mark.parametrize("job", [credit.knn_error_rate])
+def test_predictions_are_not_broadcast(spark, tmp_path, job):
+    rows = [(i, 20 + i, i % 4, 100 * i, 40 - i, "good" if i % 3 else "bad") for i in range(20)]
+    kinds = "applicant_id long, age int, job int, credit_amount int, duration int, risk string"
+    spark.createDataFrame(rows, kinds).write.parquet(f"{tmp_path}/loan_applicants.parquet")
+    rates = job(spark, str(tmp_path))
+    assert rates.collect()
+    assert "BroadcastHashJoin" not in rates._jdf.queryExecution().executedPlan().toString()
+
+
 def test_knn_grid_matches_single_runs(spark, medium):
     grid = {r["k"]: r for r in credit.knn_grid(spark, medium, ks=(1, 5, 20), percents=(60, 80)).collect()}
     for k, p in [(5, 60), (20, 80), (1, 80)]:
