@@ -134,7 +134,7 @@ def _grid_rates(spark: SparkSession, data_dir: str, ks: list[int], percents: lis
     voters = counted.select(*keys, "risk", "w", F.explode(F.filter(F.lit(ks), lambda k: k > F.col("_before"))).alias("k"))
     best = _votes(voters, [*keys, "k"]).where("_r = 1").select(*keys, "k", F.col("risk").alias("predicted"))
     grid = test.select(*keys, F.col("risk").alias("actual"), F.explode(F.array(*[F.lit(x) for x in ks])).alias("k"))
-    joined = grid.join(best, [*keys, "k"], "left")
+    joined = grid.join(best.hint("merge"), [*keys, "k"], "left")  # too many for a broadcast, if small when compressed
     return joined.groupBy("percent", "k").agg(
         F.try_divide(
             F.count_if(~F.col("predicted").eqNullSafe(F.col("actual"))).cast("double"), F.count(F.lit(1)).cast("double")

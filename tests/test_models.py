@@ -94,7 +94,7 @@ def test_block_neighbours_equal_brute_force(spark, k):
     assert {key: sorted(rids) for key, rids in got.items()} == want
 
 
-@pytest.mark.parametrize("job", [credit.knn_error_rate])
+@pytest.mark.parametrize("job", [credit.knn_error_rate, lambda spark, folder: credit._grid_rates(spark, folder, [1, 2], [60])])
 def test_predictions_are_not_broadcast(spark, tmp_path, job):
     rows = [(i, 20 + i, i % 4, 100 * i, 40 - i, "good" if i % 3 else "bad") for i in range(20)]
     kinds = "applicant_id long, age int, job int, credit_amount int, duration int, risk string"
