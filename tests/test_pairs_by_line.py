@@ -42,6 +42,17 @@ def test_pairs_move_in_one_order(tables):
     assert pairs and not any((b, a) in pairs for a, b in pairs)
 
 
+@pytest.mark.parametrize("job", [co.lemma_pair_locations])
+def test_rows_are_counted_where_their_lines_are(tables, monkeypatch, job):
+    together = job(*tables)
+    plan = together._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(w1" not in plan
+    monkeypatch.setattr(co, "MOST_ROWS", 2)  # now most values of the key are too large for one task
+    dealt = job(*tables)
+    assert "hashpartitioning(w1" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert sorted(together.collect()) == sorted(dealt.collect()) != []
+
+
 def test_associations(tables):
     single, joint, total = Counter(), Counter(), 0
     for _, _, value in {line for line in LINES if ">" in line[2]}:
