@@ -42,7 +42,7 @@ def test_pairs_move_in_one_order(tables):
     assert pairs and not any((b, a) in pairs for a, b in pairs)
 
 
-@pytest.mark.parametrize("job", [co.lemma_pairs_by_file, co.lemma_pair_locations, co.lemma_triple_locations])
+@pytest.mark.parametrize("job", [co.lemma_pairs_by_file, co.lemma_pair_locations, co.pair_concordance_locations, co.lemma_triple_locations])
 def test_rows_are_counted_where_their_lines_are(tables, monkeypatch, job):
     together = job(*tables)
     plan = together._jdf.queryExecution().executedPlan().toString()
