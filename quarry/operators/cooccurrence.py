@@ -295,16 +295,21 @@ def lemma_associations(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
     ``lift`` compares their shared lines with what chance would give; ``log_dice``, at most 14, with the lines that
     either has, so that common words don't crowd out telling pairs.  Repeated rows and repeats in a line change nothing.
 
-    Each line is first reduced to its distinct lemmas.  A lemma that only one word stands for keeps that word, as two
-    lemmas of one ambiguous word make no pair.
+    Each line is first reduced to its distinct lemmas.  A lemma that only one word stands for keeps that word if it is
+    ambiguous, as two lemmas of one word make no pair.  Lines move once; then few tasks count pairs, so that each sums
+    up many equal ones before they move.
     """
+    spark = corpus.sparkSession
+    tasks = max(8, spark.sparkContext.defaultParallelism)
+    parts = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     words = run_lines(corpus).select("file", "line_no", F.explode(F.array_distinct("tokens")).alias("token"))
-    lemmas = lemmatize(words, "token", dictionary).select("file", "line_no", "token", F.explode("lemmas").alias("lemma"))
-    only = F.when(F.min("token") == F.max("token"), F.min("token")).alias("only")
-    per_line = lemmas.groupBy("file", "line_no", "lemma").agg(only).groupBy("file", "line_no").agg(F.collect_list(F.struct("lemma", "only")).alias("e"))
+    ambiguous = F.when(F.size(F.array_distinct("lemmas")) > 1, F.col("token")).otherwise("").alias("token")
+    lemmas = lemmatize(words, "token", dictionary).select("file", "line_no", ambiguous, F.explode("lemmas").alias("lemma"))
+    only = F.when((F.min("token") == F.max("token")) & (F.min("token") != ""), F.min("token")).alias("only")
+    per_line = lemmas.repartition(parts, "file", "line_no").groupBy("file", "line_no", "lemma").agg(only).groupBy("file", "line_no").agg(F.collect_list(F.struct("lemma", "only")).alias("e"))
     per_line = materialize(per_line.select("e"))
     single = per_line.select(F.explode("e.lemma").alias("w")).groupBy("w").agg(F.count("*").alias("n"))
-    a = per_line.repartition(max(8, per_line.sparkSession.sparkContext.defaultParallelism)).select("e", F.explode("e").alias("a"))
+    a = per_line.coalesce(tasks).select("e", F.explode("e").alias("a"))
     pairs = a.select("a", F.explode("e").alias("b")).where(
         (F.col("a.lemma") < F.col("b.lemma")) & F.coalesce(F.col("a.only") != F.col("b.only"), F.lit(True))
     )

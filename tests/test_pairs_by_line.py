@@ -53,6 +53,10 @@ def test_rows_are_counted_where_their_lines_are(tables, monkeypatch, job):
     assert sorted(together.collect()) == sorted(dealt.collect()) != []
 
 
+def test_lines_move_once_for_associations(tables):
+    assert "RoundRobinPartitioning" not in co.lemma_associations(*tables)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_associations(tables):
     single, joint, total = Counter(), Counter(), 0
     for _, _, value in {line for line in LINES if ">" in line[2]}:
