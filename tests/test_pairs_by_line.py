@@ -53,6 +53,18 @@ def test_rows_are_counted_where_their_lines_are(tables, monkeypatch, job):
     assert sorted(together.collect()) == sorted(dealt.collect()) != []
 
 
+def test_stored_pairs_are_kept_in_one_order(spark, tables, tmp_path):
+    lines, _ = tables
+    lines.write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    spark.createDataFrame([(1, "est,edo,sum")], "line_no long, value string").write.parquet(f"{tmp_path}/lemma_entries.parquet")
+    for i, job in enumerate([corpus.lemma_pairs_job, corpus.pair_concordance_job]):
+        found = job(spark, str(tmp_path), f"{tmp_path}/out{i}")
+        stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in found.inputFiles()})
+        pairs = {(r["w1"], r["w2"]) for r in found.collect()}
+        assert stored.count() < found.count() == spark.read.text(f"{tmp_path}/out{i}").count()
+        assert pairs == {(b, a) for a, b in pairs}
+
+
 def test_lines_move_once_for_associations(tables):
     assert "RoundRobinPartitioning" not in co.lemma_associations(*tables)._jdf.queryExecution().executedPlan().toString()
 
