@@ -10,7 +10,8 @@ Counting every n-gram of a large corpus means moving nearly all of them, though
 2. the survivors set bits in a filter of fixed size, and a last run counts exactly those n-grams whose bit is
    set.  A chance hit only adds an n-gram that the threshold then removes.
 
-All memory is bounded: a summary by its capacity, the filter by its parameter.
+All memory is bounded: a summary by its capacity, the filter by its parameter.  What moves is sorted and compressed
+first: of sorted hashes only the steps between them count, and sorted phrases repeat their beginnings.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ SEPARATOR = BREAK.copy()
 SEPARATOR[list(b" \t")] = True
 
 #: A task sums up its n-grams each time it holds this many.
-BATCH_GRAMS = 1 << 21
+BATCH_GRAMS = 1 << 22
+#: A task sums up its phrases each time it holds this many.
+BATCH_PHRASES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -92,6 +95,24 @@ class Summary:
             self.items, self.counts = self.items[left], self.counts[left] - cut
 
 
+def _compress(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _decompress(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+
+
+def pack_sorted(items: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers by the steps between them, first all lowest bytes, last all highest, which are mostly 0."""
+    return _compress(np.diff(items, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(_decompress(packed), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 @dataclass
 class Words:
     """The words of a run of texts, each followed by one space in ``text``; ``run`` numbers the pieces."""
@@ -142,8 +163,9 @@ def _survivors(docs: DataFrame, sizes: range, threshold: int, known: Filter) ->
     inner = min(sizes.start - 1, 2)
 
     def pack(grams: list[np.ndarray]) -> pa.RecordBatch:
-        items, counts = np.unique(np.concatenate(grams), return_counts=True)  # sorted, hence in order of their partitions
-        part = slots.part(items).astype(np.int64)
+        grams = np.concatenate(grams)
+        items, counts = np.unique(slots.part(grams) << np.uint64(32) | grams & np.uint64(0xFFFFFFFF), return_counts=True)
+        part = (items >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.diff(part, prepend=-1))
         edges = np.append(first, len(items))
         mass = np.add.reduceat(counts, first) if len(first) else counts
@@ -155,10 +177,11 @@ def _survivors(docs: DataFrame, sizes: range, threshold: int, known: Filter) ->
             [
                 pa.array(np.tile(part[first], 2).astype(np.int32)),
                 pa.array(np.append(mass, np.zeros(n, np.int64))),
-                pa.array([None] * n + [items[s][~more[s]].tobytes() for s in spans], pa.binary()),
-                pa.array([None] * n + [items[s][more[s]].tobytes() + counts[s][more[s]].tobytes() for s in spans], pa.binary()),
+                pa.array([None] * n + [pack_sorted(items[s][~more[s]]) for s in spans], pa.binary()),
+                pa.array([None] * n + [pack_sorted(items[s][more[s]]) for s in spans], pa.binary()),
+                pa.array([None] * n + [_compress(counts[s][more[s]].tobytes()) for s in spans], pa.binary()),
             ],
-            ["part", "mass", "once", "more"],
+            ["part", "mass", "once", "more", "counts"],
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +221,7 @@ def _survivors(docs: DataFrame, sizes: range, threshold: int, known: Filter) ->
             )
 
         for batch in batches:
-            for p, m, once, more in zip(*(column.to_pylist() for column in batch.columns)):
+            for p, m, once, more, counts in zip(*(column.to_pylist() for column in batch.columns)):
                 if p != part:
                     if summary:
                         yield bits()
@@ -207,12 +230,12 @@ def _survivors(docs: DataFrame, sizes: range, threshold: int, known: Filter) ->
                     mass += m
                     continue
                 summary = summary or Summary(mass // threshold + 1)
-                once, (items, counts) = np.frombuffer(once, np.uint32), np.frombuffer(more, np.uint32).reshape(2, -1)
-                summary.add(np.append(once, items), np.append(np.ones(len(once), np.int64), counts))
+                once, counts = unpack_sorted(once), np.frombuffer(_decompress(counts), np.uint32)
+                summary.add(np.append(once, unpack_sorted(more)), np.append(np.ones(len(once), np.int64), counts))
         if summary:
             yield bits()
 
-    counted = docs.mapInArrow(count, "part int, mass long, once binary, more binary")
+    counted = docs.mapInArrow(count, "part int, mass long, once binary, more binary, counts binary")
     slices = (
         counted.repartition(max(1, known.parts // 4), "part")
         .sortWithinPartitions("part", F.col("once").isNotNull())
@@ -225,6 +248,43 @@ def _survivors(docs: DataFrame, sizes: range, threshold: int, known: Filter) ->
     return Filter(known.parts, known.slice_bytes, bits)
 
 
+def _sums(held: list[pa.Table]) -> pa.Table:
+    """One row for each phrase of a group, with the sum of its counts."""
+    keys = ["part", "part_of", "phrase"]
+    summed = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("f", "sum")])
+    return summed.select([*keys, "f_sum"]).rename_columns([*keys, "f"])
+
+
+def _pack_phrases(held: list[pa.Table]) -> pa.RecordBatch:
+    """``part, packed``: the summed phrases of each partition, sorted and compressed."""
+    rows = _sums(held).sort_by([("part", "ascending"), ("part_of", "ascending"), ("phrase", "ascending")])
+    part, edges = np.unique(rows["part"].to_numpy(), return_index=True)
+    packed = []
+    for start, end in zip(edges, np.append(edges[1:], len(rows))):
+        own = rows.slice(start, end - start).combine_chunks()
+        own = own.set_column(1, "part_of", own["part_of"].dictionary_encode())
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(own)
+        packed.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(packed, pa.binary())], ["part", "packed"])
+
+
+def _add_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``part_of, phrase, f`` from packed phrases; a phrase may come out a few times, each with a part of its count."""
+    held, n = [], 0
+    for batch in batches:
+        for packed in batch.column("packed"):
+            rows = pa.ipc.open_stream(packed.as_buffer()).read_all()
+            held.append(rows.set_column(1, "part_of", rows["part_of"].cast(pa.string())))
+            n += len(rows)
+            if n >= BATCH_PHRASES:
+                yield from _sums(held).drop_columns("part").to_batches()
+                held, n = [], 0
+    if held:
+        yield from _sums(held).drop_columns("part").to_batches()
+
+
 def count_phrases(docs: DataFrame, max_words: int, threshold: int, filter_bytes: int) -> DataFrame:
     """``part_of, phrase, size, f``: every phrase of up to ``max_words`` words that its group holds ``threshold`` times.
 
@@ -232,7 +292,8 @@ def count_phrases(docs: DataFrame, max_words: int, threshold: int, filter_bytes:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = 4 * tasks
     size = -(-filter_bytes // parts)
     known = Filter(parts, size, np.zeros(parts * size, np.uint8))
     for sizes in (range(1, 2), range(2, 3), range(3, max_words + 1)):
@@ -240,17 +301,15 @@ def count_phrases(docs: DataFrame, max_words: int, threshold: int, filter_bytes:
             known = _survivors(docs, sizes, threshold, known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part_of", "phrase", "size", "f"]
+        names = ["part", "part_of", "phrase", "f"]
+        held, n = [], 0
         for batch in batches:
             groups, number, seeds = _groups(batch.column("part_of"))
             for at, end, data, offsets in arrays.chunks(batch.column("text")):
                 words = split_words(data, offsets)
                 group = number[at:end][words.row]
                 total = np.bincount(group, minlength=len(groups))
-                n = len(groups)
-                yield pa.RecordBatch.from_arrays(
-                    [groups, pa.array([""] * n, pa.string()), pa.array(np.zeros(n, np.int32)), pa.array(total)], names
-                )
+                held.append(pa.table([pa.array(np.zeros(len(groups), np.int32)), groups, pa.array([""] * len(groups), pa.string()), pa.array(total)], names))
                 shorter = np.ones(len(words.row) + 1, bool)
                 for size in range(1, max_words + 1):
                     first = words.grams(size)
@@ -260,19 +319,25 @@ def count_phrases(docs: DataFrame, max_words: int, threshold: int, filter_bytes:
                     hit = known.holds(gram)
                     shorter[:] = False
                     shorter[first[hit]] = True
-                    _, one, f = np.unique(gram[hit], return_index=True, return_counts=True)
+                    gram, one, f = np.unique(gram[hit], return_index=True, return_counts=True)
                     first = first[hit][one]
                     start, length = words.starts[first], words.ends[first + size - 1] - words.starts[first]
                     edges = np.append(0, np.cumsum(length)).astype(np.int64)
                     letters = words.text[arrays.ranges(start, length)]
                     phrases = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(edges), pa.py_buffer(letters))
-                    yield pa.RecordBatch.from_arrays(
-                        [groups.take(pa.array(group[first])), pc.cast(phrases, pa.string()), pa.array(np.full(len(first), size, np.int32)), pa.array(f)],
-                        names,
-                    )
+                    part = ((gram >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int32)
+                    held.append(pa.table([pa.array(part), groups.take(pa.array(group[first])), pc.cast(phrases, pa.string()), pa.array(f)], names))
+                    n += len(first)
+                if n >= BATCH_PHRASES:
+                    yield _pack_phrases(held)
+                    held, n = [], 0
+        if held:
+            yield _pack_phrases(held)
 
-    counted = docs.mapInArrow(count, "part_of string, phrase string, size int, f long")
-    return counted.groupBy("part_of", "phrase", "size").agg(F.sum("f").alias("f")).where((F.col("f") >= threshold) | (F.col("size") == 0))
+    packed = docs.mapInArrow(count, "part int, packed binary").repartition(tasks, "part")
+    counted = packed.mapInArrow(_add_phrases, "part_of string, phrase string, f long").groupBy("part_of", "phrase").agg(F.sum("f").alias("f"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("size")
+    return counted.select("part_of", "phrase", size, "f").where((F.col("f") >= threshold) | (F.col("size") == 0))
 
 
 def mine_collocations(

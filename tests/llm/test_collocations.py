@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from quarry.llm.collocations import Summary, mine_collocations
+from quarry.llm.collocations import Summary, count_phrases, mine_collocations, pack_sorted, unpack_sorted
 
 
 def count_everything(rows, max_words, min_count, top):
@@ -70,3 +70,22 @@ def test_frequent_items_survive_any_order_and_merging():
         assert summary.lost < threshold and len(kept) <= summary.capacity
         assert all(i in kept for i, n in true.items() if n >= threshold)
         assert all(n <= true[i] <= n + summary.lost for i, n in kept.items())
+
+
+def test_sorted_numbers_are_packed_without_loss():
+    for n in (0, 1, 100_000):
+        items = np.unique(np.random.default_rng(n).integers(0, 2**32, n, dtype=np.uint32))
+        packed = pack_sorted(items)
+        assert np.array_equal(unpack_sorted(packed), items)
+    assert len(packed) < 0.7 * items.nbytes
+
+
+def test_packed_phrases_keep_their_counts(spark):
+    # A text made up for the test, in which every phrase is frequent.
+    texts = [" ".join(f"word{(i * k) % 97}" for i in range(300)) for k in range(1, 40)]
+    docs = spark.createDataFrame([("en", t) for t in texts * 5], "part_of string, text string").coalesce(1)
+    counted = count_phrases(docs, 4, 5, 1 << 16)
+    want = Counter(tuple(w[i : i + k]) for w in map(str.split, texts * 5) for k in range(1, 5) for i in range(len(w) - k + 1))
+    got = {r["phrase"]: (r["size"], r["f"]) for r in counted.collect()}
+    assert got.pop("") == (0, 300 * 39 * 5)
+    assert got == {" ".join(p): (len(p), f) for p, f in want.items() if f >= 5}
