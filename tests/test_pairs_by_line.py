@@ -1,5 +1,6 @@
 """Paged neighbours, pair counts by file and lemma associations against plain counts."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 from math import log2
@@ -53,6 +54,16 @@ def test_rows_are_counted_where_their_lines_are(tables, monkeypatch, job):
     assert sorted(together.collect()) == sorted(dealt.collect()) != []
 
 
+def test_triples_are_made_where_they_are_grouped(tables):
+    found = co.lemma_triples(*tables)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(w1" in plan and not re.search(r"hashpartitioning\(w1#\d+, w2#\d+, w3", plan)
+    long = Counter()
+    for r in co.lemma_triple_locations(*tables).collect():
+        long[r["w1"], r["w2"], r["w3"], r["loc"]] += r["n"]
+    assert Counter((r["w1"], r["w2"], r["w3"], loc) for r in found.collect() for loc in r["locs"]) == long != {}
+
+
 def test_stored_pairs_are_kept_in_one_order(spark, tables, tmp_path):
     lines, _ = tables
     lines.write.parquet(f"{tmp_path}/corpus_lines.parquet")
