@@ -43,6 +43,24 @@ def test_pairs_move_in_one_order(tables):
     assert pairs and not any((b, a) in pairs for a, b in pairs)
 
 
+def test_lemmas_move_as_numbers(tables):
+    plan = co._lemma_pair_rows(*tables)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().apply(0)
+    moved = plan.output()
+    kinds = [moved.apply(i).dataType().simpleString() for i in range(moved.size())]
+    assert "array<bigint>" in kinds and "array<string>" not in kinds
+
+
+@pytest.mark.parametrize("most", [0, 10**6])
+def test_large_vocabularies_are_not_broadcast(tables, monkeypatch, most):
+    want = sorted(co._lemma_pair_rows(*tables).collect())
+    monkeypatch.setattr(co, "MOST_WORDS", most)
+    rows = co._lemma_pair_rows(*tables)
+    assert ("strategy=broadcast" in rows._jdf.queryExecution().analyzed().toString()) == (most > 0)
+    assert sorted(rows.collect()) == want != []
+
+
 @pytest.mark.parametrize("job", [co.lemma_pairs_by_file, co.lemma_pair_locations, co.pair_concordance_locations, co.lemma_triple_locations])
 def test_rows_are_counted_where_their_lines_are(tables, monkeypatch, job):
     together = job(*tables)
