@@ -61,6 +61,16 @@ def test_large_vocabularies_are_not_broadcast(tables, monkeypatch, most):
     assert sorted(rows.collect()) == want != []
 
 
+def test_lists_of_the_commonest_pairs_are_gathered_in_parts(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(co, "CHUNK_LOCATIONS", 2)
+    tables[0].write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    spark.createDataFrame([(1, "est,edo,sum,sum"), (2, "et")], "line_no long, value string").write.parquet(f"{tmp_path}/lemma_entries.parquet")
+    every = sorted(co.lemma_pairs(*tables).collect(), key=lambda r: (-r["n"], r["w1"], r["w2"]))
+    found = corpus.top_lemma_pairs(spark, str(tmp_path), 5)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(i, r["w1"], r["w2"], r["n"], r["locs"]) for i, r in enumerate(every[:5], 1)]
+    assert every[0]["n"] > 2  # its list has several parts
+
+
 @pytest.mark.parametrize("job", [co.lemma_pairs_by_file, co.lemma_pair_locations, co.pair_concordance_locations, co.lemma_triple_locations])
 def test_rows_are_counted_where_their_lines_are(tables, monkeypatch, job):
     together = job(*tables)
