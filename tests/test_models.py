@@ -153,6 +153,21 @@ def test_kmeans_runs_past_a_hundred_passes(spark):
     assert costs[0] > 0
 
 
+def test_boxes_of_points_give_the_sums_of_single_points():
+    draw = np.random.default_rng(3)
+    for d, k, n in [(1, 3, 1), (2, 5, 700), (4, 20, 5000), (3, 1, 200)]:
+        x, w = np.round(draw.exponential(50, (n, d)), 1) * [1, 100, 1, 0.1][:d], draw.integers(1, 4, n).astype("float64")
+        c = np.concatenate([x[draw.choice(n, min(k, n), replace=False)], np.full((1, d), 1e6)])  # the last one stays empty
+        points = KM._Points(x, w)
+        cnt, sums, cost, most, far = points.sums_of(c)
+        d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        j, least = d2.argmin(axis=1), d2.min(axis=1)
+        assert cnt.tolist() == np.bincount(j, weights=w, minlength=len(c)).tolist()
+        assert np.allclose(sums, [(w[j == i, None] * x[j == i]).sum(axis=0) for i in range(len(c))])
+        assert np.isclose(cost.sum(), (w * least).sum()) and np.isclose(most, least.max())
+        assert np.isclose(((far - c) ** 2).sum(axis=1).min(), most)
+
+
 def test_trimmed_elbow_keeps_every_k(spark, medium):
     curve = credit.trimmed_elbow(spark, medium, ks=(2, 5, 10**6), trials=3).orderBy("k").collect()
     assert [(r["k"], r["trials"]) for r in curve] == [(2, 3), (5, 3), (10**6, 0)]
